@@ -574,7 +574,7 @@ def eoi_approx_distinct(spark: SparkSession, folder: str, rsd: float = 0.01,
     small = est.filter(F.col("est") < exact_below).select("occupation_code")
     exact = (coded.join(small, coded["occupation_code"].eqNullSafe(small["occupation_code"]),
                         "left_semi")
-             .groupBy("occupation_code", "eoi_id").agg()
+             .select("occupation_code", "eoi_id").distinct()
              .groupBy("occupation_code").agg(F.count(F.lit(1)).alias("exact")))
     joined = est.join(exact, est["occupation_code"].eqNullSafe(exact["occupation_code"]), "left")
     return joined.select(est["occupation_code"], "n_rows",

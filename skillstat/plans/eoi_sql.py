@@ -287,3 +287,8 @@ SELECT as_at_month, occupation_title,
   coalesce(replace(replace(replace(occupation_title, '/', '-'), '\\', '-'), ' ', '_'), 'All')
   || '_20260305.csv' AS file_name
 FROM s""")
+
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM eoi_records"
+
+POOL_COUNTS_SQL = _with("""
+SELECT as_at_month, visa_type, count(DISTINCT eoi_id) AS n_eoi FROM snap GROUP BY ALL""")

@@ -68,3 +68,28 @@ def _is_spark_subdir(path: str) -> bool:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the work folder for one run of one job."""
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Jobs that run Python on executors (HTML parsing, ZIP reading, file
+    writers) need ``skillstat`` there.  When it is not installed on the
+    cluster, a zip of the package is added once per application with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="skillstat-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "skillstat"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="skillstat")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

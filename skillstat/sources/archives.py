@@ -25,6 +25,8 @@ import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 # Header of the employment CSVs, in order.
 NERO_COLUMNS = ["state_name", "sa4_code", "sa4_name", "occupation_code", "occupation_name",
                 "month", "employed"]
@@ -133,6 +135,7 @@ def read_archive_rows(archives: DataFrame, columns: Sequence[str] = NERO_COLUMNS
     every member's checksum has been verified.
     """
     spark = archives.sparkSession
+    ship_package(spark)
     slim = archives.select("archive_id", "content")
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     return (slim.repartition(n, "archive_id")
