@@ -75,3 +75,23 @@ def commit_text(spark: SparkSession, path: str, text: str) -> None:
     if not rename(spark, tmp, path):
         delete(spark, tmp, recursive=False)
         raise FileExistsError(path)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file below ``paths`` (name, length, modification time).
+
+    Changes whenever an input file is added, removed or rewritten.
+    """
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode("utf-8"))
+    return digest.hexdigest()[:20]

@@ -13,21 +13,28 @@ NBSP = " "  # no-break space, turned into a plain space
 # Cell texts that mean "no value" in published tables.
 MISSING_MARKERS = ["", "N/A", "NA", "null"]
 
-_MONTH_RE = r"^(\d{1,2})/(\d{4})$"
 
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_ws(c: Column | str) -> Column:
-    """Trim white space at both ends (Unicode-aware, unlike ``trim``)."""
-    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+def strip_ws(c: Column | str, unicode: bool = False) -> Column:
+    """Trim white space at both ends.
+
+    The default trims spaces (Spark's ``trim``, the cheap native path);
+    ``unicode=True`` also trims tabs, newlines and Unicode spaces.
+    """
+    if unicode:
+        return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+    return F.trim(col_of(c))
 
 
-def squash_ws(c: Column | str) -> Column:
+def squash_ws(c: Column | str, unicode: bool = False) -> Column:
     """Make every run of white space one space, then trim."""
-    return strip_ws(F.regexp_replace(col_of(c), r"(?U)\s+", " "))
+    if unicode:
+        return strip_ws(F.regexp_replace(col_of(c), r"(?U)\s+", " "), unicode=True)
+    return F.trim(F.regexp_replace(col_of(c), r"\s+", " "))
 
 
 def parse_month(c: Column | str) -> Column:
@@ -35,11 +42,7 @@ def parse_month(c: Column | str) -> Column:
 
     Anything else, including month 0 or 13, gives NULL rather than an error.
     """
-    text = strip_ws(c)
-    month = F.regexp_extract(text, _MONTH_RE, 1)
-    year = F.regexp_extract(text, _MONTH_RE, 2)
-    ok = text.rlike(_MONTH_RE) & month.cast("int").between(1, 12)
-    return F.when(ok, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    return F.try_to_date(F.trim(col_of(c)), "M/yyyy")
 
 
 def month_text(c: Column | str) -> Column:
@@ -49,7 +52,7 @@ def month_text(c: Column | str) -> Column:
 
 def visa_subclass(c: Column | str) -> Column:
     """``'subclass '`` plus the three digits in the text; NULL when absent."""
-    digits = F.regexp_extract(col_of(c), r"(?<!\d)(\d{3})(?!\d)", 1)
+    digits = F.regexp_extract(col_of(c), r"(\d{3})", 1)
     return F.when(digits != "", F.concat(F.lit("subclass "), digits))
 
 
@@ -70,7 +73,7 @@ def clean_cell(c: Column | str, nbsp: bool = True) -> Column:
     runs of white space to one space, trim; missing markers become NULL."""
     text = col_of(c)
     text = F.translate(text, NBSP + ZWSP, " ") if nbsp else F.translate(text, ZWSP, "")
-    text = squash_ws(text)
+    text = squash_ws(text, unicode=True)
     return F.when(~text.isin(MISSING_MARKERS), text)
 
 

@@ -27,7 +27,8 @@ from ..operators.cube import (field_values, latest_only, requested_frame, slice_
                               snapshot_cube)
 from ..operators.selection import apply_selections, pick_dimensions, select_match, select_values
 from ..sinks.csv import write_single_csv
-from ..session import run_dir
+from .. import fs
+from ..session import run_dir, work_dir
 from ..sources.tables import read_table
 
 SNAPSHOT_COLUMNS = ["eoi_id", "as_at_month", "visa_type", "occupation_code", "occupation_title",
@@ -113,18 +114,37 @@ def snapshot_from(raw: DataFrame, occupations: DataFrame) -> DataFrame:
         "extract_file")
 
 
-def clean_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean snapshot as a lazy DataFrame (Catalyst fuses it into each report)."""
-    return snapshot_from(raw_records(spark, folder), occupation_catalogue(spark, folder))
+def clean_snapshot(spark: SparkSession, folder: str, materialize: bool = True) -> DataFrame:
+    """The clean snapshot of the extracts landed in ``folder``.
+
+    Ingest once, report many: the snapshot is written (partitioned by month)
+    below the shared work folder under a fingerprint of the input files and
+    read back by every report until an input file changes.  Reports then scan
+    a clean, month-partitioned table, so month filters prune partitions.
+    With ``materialize=False`` the snapshot stays a lazy plan.
+    """
+    if not materialize:
+        return snapshot_from(raw_records(spark, folder), occupation_catalogue(spark, folder))
+    base = folder.rstrip("/")
+    key = fs.fingerprint(spark, [f"{base}/eoi_records.parquet", f"{base}/occupations.parquet"])
+    path = f"{work_dir(spark)}/snapshots/{key}"
+    if not fs.exists(spark, f"{path}/snapshot/_SUCCESS"):
+        raw = raw_records(spark, folder)
+        write_snapshot(snapshot_from(raw, occupation_catalogue(spark, folder)), quarantine(raw),
+                       f"{path}/snapshot", f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/snapshot").select(*SNAPSHOT_COLUMNS)
 
 
 def write_snapshot(snapshot: DataFrame, rejected: DataFrame, table_path: str,
                    quarantine_path: str) -> None:
     """Write the snapshot partitioned by month and its quarantine.
 
-    ``overwrite`` replaces the whole table, so a rerun never appends.
+    Rows stay in the partitions of the de-duplicating aggregation (hashed on
+    EOI and month), so every task writes a slice of each month: no month ever
+    funnels through one task.  ``overwrite`` replaces the whole table, so a
+    rerun never appends.
     """
-    (snapshot.repartition("as_at_month")
+    (snapshot.sortWithinPartitions("as_at_month")
      .write.mode("overwrite").partitionBy("as_at_month").parquet(table_path))
     rejected.write.mode("overwrite").parquet(quarantine_path)
 

@@ -64,7 +64,20 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
-    """Read table ``name`` stored as Parquet below ``folder``."""
+def read_table(spark: SparkSession, folder: str, name: str, check: bool = True,
+               spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as Parquet below ``folder``.
+
+    A table landed as one unsplittable file scans in a single task; with
+    ``spread`` such a scan is spread round-robin over the cluster's cores so
+    the parsing work before the first shuffle runs in parallel.  Tables made
+    of many files already scan in many tasks and are left as they are.
+    """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return check_schema(df, name) if check else df
+    if check:
+        check_schema(df, name)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
