@@ -125,9 +125,7 @@ def clean_snapshot(spark: SparkSession, folder: str, materialize: bool = True) -
     """
     if not materialize:
         return snapshot_from(raw_records(spark, folder), occupation_catalogue(spark, folder))
-    base = folder.rstrip("/")
-    key = fs.fingerprint(spark, [f"{base}/eoi_records.parquet", f"{base}/occupations.parquet"])
-    path = f"{work_dir(spark)}/snapshots/{key}"
+    path = snapshot_home(spark, folder)
     if not fs.exists(spark, f"{path}/snapshot/_SUCCESS"):
         raw = raw_records(spark, folder)
         write_snapshot(snapshot_from(raw, occupation_catalogue(spark, folder)), quarantine(raw),
@@ -135,6 +133,14 @@ def clean_snapshot(spark: SparkSession, folder: str, materialize: bool = True) -
     return spark.read.parquet(f"{path}/snapshot").select(*SNAPSHOT_COLUMNS)
 
 
+def snapshot_home(spark: SparkSession, folder: str) -> str:
+    """Where the snapshot of the extracts in ``folder`` lives: below the shared
+    work folder, under a fingerprint of the input files."""
+    base = folder.rstrip("/")
+    key = fs.fingerprint(spark, [f"{base}/eoi_records.parquet", f"{base}/occupations.parquet"])
+    return f"{work_dir(spark)}/snapshots/{key}"
+
+
 def write_snapshot(snapshot: DataFrame, rejected: DataFrame, table_path: str,
                    quarantine_path: str) -> None:
     """Write the snapshot partitioned by month and its quarantine.
@@ -154,11 +160,12 @@ def eoi_snapshot_ingest(spark: SparkSession, folder: str, out_dir: str | None =
 
     The landed schema is checked first; unreadable rows go to a quarantine
     table with a reason; the snapshot is written partitioned by month under
-    ``out_dir`` (a fresh folder below the shared work folder by default) and
-    read back, which also cuts the lineage for whatever runs next.
+    ``out_dir`` and read back, which also cuts the lineage for whatever runs
+    next.  By default ``out_dir`` is the snapshot's home for these inputs, so
+    the reports that follow read this table; a rerun replaces it.
     """
     raw = raw_records(spark, folder)
-    out_dir = out_dir or run_dir(spark, "eoi_snapshot")
+    out_dir = out_dir or snapshot_home(spark, folder)
     write_snapshot(snapshot_from(raw, occupation_catalogue(spark, folder)), quarantine(raw),
                    f"{out_dir}/snapshot", f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/snapshot").select(*SNAPSHOT_COLUMNS)
