@@ -316,17 +316,41 @@ def eoi_month_match(spark: SparkSession, folder: str,
                           parse_month("requested").alias("month_start"))
 
 
-def eoi_extract_merge(spark: SparkSession, folder: str,
-                      requested: Sequence[str] = ("12/2026", "01/2025", "13/2025",
-                                                  "06/2024")) -> DataFrame:
-    """Raw rows of the requested months, unchanged and not de-duplicated, with
-    the 1-based position of their month in the request."""
-    req = requested_frame(spark, requested, "m")
-    raw = raw_records(spark, folder)
+def merge_months(raw: DataFrame, requested: Sequence[str]) -> DataFrame:
+    """Rows of the requested months (trimmed text match) with the 1-based
+    position of their month in the request; months without rows are skipped."""
+    req = requested_frame(raw.sparkSession, requested, "m")
     merged = raw.join(F.broadcast(req), strip_ws(raw["as_at_month"]) == req["m"], "inner")
     return merged.select("request_pos", *RAW_COLUMNS)
 
 
+def eoi_extract_merge(spark: SparkSession, folder: str,
+                      requested: Sequence[str] = ("12/2026", "01/2025", "13/2025", "06/2024"),
+                      out_path: str | None = None) -> DataFrame:
+    """Raw rows of the requested months, unchanged and not de-duplicated, with
+    the 1-based position of their month in the request, also written as one
+    CSV file with a single header line (rows in request order)."""
+    merged = merge_months(raw_records(spark, folder), requested)
+    out_path = out_path or f"{run_dir(spark, 'eoi_extract_merge')}/eoi_merged.csv"
+    write_single_csv(merged, out_path, order_by=["request_pos", "extract_file", "eoi_id"])
+    return merged
+
+
+def read_extract_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Landed extract CSV files as raw rows, with the file each row came from.
+
+    Every file's header is checked against the expected columns
+    (``enforceSchema`` off), so a file with other or reordered columns raises
+    instead of being read under the wrong names.
+    """
+    schema = ("eoi_id bigint, as_at_month string, visa_type string, occupation string, "
+              "eoi_status string, points int, nominated_state string, submitted_on date, "
+              "loaded_at timestamp_ntz, extract_file string")
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .option("escape", '"').option("mode", "FAILFAST").csv(list(paths))
+            .withColumn("source_file", F.col("_metadata.file_path")))
+
+
 # ---------------------------------------------------------------------------
 # Reports over the clean snapshot
 # ---------------------------------------------------------------------------
