@@ -115,14 +115,14 @@ def test_state_allocation_fixture(spark):
         (1, "New South Wales", 1200, None)]
 
 
-def test_column_types(spark, monkeypatch):
+def test_column_types(spark):
     doc = ("<table><tr><th>i</th><th>d</th><th>s</th><th>m</th></tr>"
            "<tr><td>1,234</td><td>1.5</td><td>x</td><td>N/A</td></tr>"
            "<tr><td>-7</td><td>2</td><td>3</td><td></td></tr></table>")
-    pages = pages_df(spark, [doc])
-    monkeypatch.setattr(harvest, "web_pages", lambda s, f: pages)
+    rows = harvest.simple_rows(pages_df(spark, [doc]))
+    cells = harvest.long_cells(harvest.harvest_rows(harvest.page_tables_simple_of(rows)))
     out = {r.column_name: (r.inferred_type, r.n_values, r.n_missing)
-           for r in harvest.harvest_column_types(spark, "unused").collect()}
+           for r in harvest.column_types_of(cells).collect()}
     assert out == {"i": ("bigint", 2, 0), "d": ("double", 2, 0), "s": ("string", 2, 0),
                    "m": ("string", 2, 2)}
 

@@ -66,9 +66,10 @@ def test_latest_release_choice(spark, scratch_dir):
             archive(4, dt.date(2026, 1, 1), "main", ok[:20]),  # newest month, unreadable
             archive(5, dt.date(2025, 12, 1), "main", ok[:10], landed=dt.datetime(2025, 12, 25))]
     arch = spark.createDataFrame(rows, ARCH_SCHEMA)
-    rel = nero.latest_release_of(spark, arch, dt.date(2026, 1, 15), 3, scratch_dir)
+    verdicts = nero.archive_status(arch, scratch_dir + "/status")
+    rel = nero.latest_release_of(arch, verdicts, dt.date(2026, 1, 15), 3)
     assert [(r.archive_id, r.kind) for r in rel.collect()] == [(1, "main")]
-    old = nero.latest_release_of(spark, arch, dt.date(2026, 4, 15), 3, scratch_dir + "/b")
+    old = nero.latest_release_of(arch, verdicts, dt.date(2026, 4, 15), 3)
     assert old.count() == 0
 
 
