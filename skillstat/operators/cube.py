@@ -40,11 +40,14 @@ def slice_sizes(df: DataFrame, month: str, by: str) -> DataFrame:
 def latest_only(df: DataFrame, field: str) -> DataFrame:
     """Restrict ``df`` to rows of the greatest ``field`` value.
 
-    The maximum is a one-row aggregate, so the semi join broadcasts a side of
-    proven size one.
+    The maximum is resolved first (on a table partitioned by ``field`` that
+    job reads partition values only) and then applied as a literal filter, so
+    the scan prunes to the newest partition instead of reading every one.
     """
-    newest = df.agg(F.max(field).alias(field))
-    return df.join(F.broadcast(newest), on=field, how="left_semi")
+    newest = df.agg(F.max(field).alias("m")).first()["m"]
+    if newest is None:
+        return df.limit(0)
+    return df.filter(F.col(field) == F.lit(newest))
 
 
 def requested_frame(spark: SparkSession, values: Sequence[str], name: str = "requested") -> DataFrame:

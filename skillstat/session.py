@@ -38,8 +38,9 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names shared storage that every executor can
     reach; jobs write intermediate tables and outputs below it.  Only when it
-    is unset (a local run or a test) a private folder is created and
-    registered as the checkpoint directory.
+    is unset in local mode (a laptop run or a test) a private folder is
+    created and registered as the checkpoint directory; on a cluster an unset
+    setting is an error, since a machine-local folder is not shared.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -50,6 +51,9 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0] if _is_spark_subdir(current) else current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage: jobs write "
+                         "their tables and outputs below it")
     local = tempfile.mkdtemp(prefix="skillstat-")
     sc.setCheckpointDir(local)
     return local
