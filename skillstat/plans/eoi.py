@@ -664,27 +664,28 @@ def eoi_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Validation summary per extract file: missing values, non-canonical text,
     unknown occupation codes and repeated rows.
 
-    Rows are first grouped by all columns (repeats collapse to one row with a
-    count), so the later lookups touch each distinct row once.
+    The counts are one partial aggregate per file over per-row flags.  Repeats
+    use the landing promise that rows equal in (month text, EOI, file) are
+    copies: distinct rows of a file are its distinct (month text, EOI) pairs,
+    so only those two columns are shuffled, never whole rows.
     """
     raw = raw_records(spark, folder)
-    distinct = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
     codes = occupation_catalogue(spark, folder).select(
         "occupation_code", F.lit(True).alias("_known"))
-    tagged = distinct.join(codes, leading_code("occupation") == codes["occupation_code"], "left")
-    c = F.col("c")
-
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, c).otherwise(0))
-
-    return tagged.groupBy("extract_file").agg(
-        F.sum(c).alias("n_rows"),
-        (F.sum(c) - F.count(F.lit(1))).alias("n_repeats"),
-        weighted(F.col("occupation").isNull()).alias("n_null_occupation"),
-        weighted(F.col("points").isNull()).alias("n_null_points"),
-        weighted(~F.coalesce(F.col("visa_type").isin(VISA_TYPES), F.lit(False))).alias("n_visa_noncanonical"),
-        weighted(~F.coalesce(F.col("eoi_status").isin(EOI_STATUSES), F.lit(False))).alias("n_status_noncanonical"),
-        weighted(F.col("occupation").isNotNull() & F.col("_known").isNull()).alias("n_unknown_code"))
+    tagged = raw.join(codes, leading_code("occupation") == codes["occupation_code"], "left")
+    counts = tagged.groupBy("extract_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("occupation").isNull()).alias("n_null_occupation"),
+        F.count_if(F.col("points").isNull()).alias("n_null_points"),
+        F.count_if(~F.coalesce(F.col("visa_type").isin(VISA_TYPES), F.lit(False))).alias("n_visa_noncanonical"),
+        F.count_if(~F.coalesce(F.col("eoi_status").isin(EOI_STATUSES), F.lit(False))).alias("n_status_noncanonical"),
+        F.count_if(F.col("occupation").isNotNull() & F.col("_known").isNull()).alias("n_unknown_code"))
+    distinct = (raw.select("extract_file", "as_at_month", "eoi_id").distinct()
+                .groupBy("extract_file").agg(F.count(F.lit(1)).alias("_distinct")))
+    return counts.join(distinct, "extract_file").select(
+        "extract_file", "n_rows", (F.col("n_rows") - F.col("_distinct")).alias("n_repeats"),
+        "n_null_occupation", "n_null_points", "n_visa_noncanonical", "n_status_noncanonical",
+        "n_unknown_code")
 
 
 def eoi_unknown_occupations(spark: SparkSession, folder: str) -> DataFrame:
