@@ -366,6 +366,26 @@ def eoi_invitation_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
             .filter(F.col("n_invited") > 0))
 
 
+def eoi_points_cutoff_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Movement of the invitation cut-off per visa and occupation.
+
+    The cut-off of a month is the lowest points among that month's invited
+    EOIs (rows with points).  Each month with invitations is set beside the
+    previous month with invitations for the same visa and occupation:
+    ``prev_cutoff``, ``cutoff_change`` and the months between them, plus the
+    month's whole pool, so a rising cut-off can be read against demand.
+    """
+    cut = eoi_invitation_cutoffs(spark, folder)
+    w = Window.partitionBy("visa_type", "occupation_code").orderBy("as_at_month")
+    prev_month = F.lag("as_at_month").over(w)
+    prev_cutoff = F.lag("min_points").over(w)
+    return cut.select(
+        "as_at_month", "visa_type", "occupation_code", F.col("min_points").alias("cutoff"),
+        prev_cutoff.alias("prev_cutoff"), (F.col("min_points") - prev_cutoff).alias("cutoff_change"),
+        months_between_whole("as_at_month", prev_month).alias("months_since_prev"),
+        "n_invited", "n_pool")
+
+
 def eoi_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Status pairs of consecutive snapshot rows of each EOI, counted."""
     snap = clean_snapshot(spark, folder).select("eoi_id", "as_at_month", "eoi_status")

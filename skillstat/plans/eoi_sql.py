@@ -292,3 +292,16 @@ DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM eoi_records"
 
 POOL_COUNTS_SQL = _with("""
 SELECT as_at_month, visa_type, count(DISTINCT eoi_id) AS n_eoi FROM snap GROUP BY ALL""")
+
+POINTS_CUTOFF_TREND_SQL = _with("""
+, c AS (
+  SELECT as_at_month, visa_type, occupation_code,
+    min(points) FILTER (WHERE eoi_status = 'INVITED' AND points IS NOT NULL) AS cutoff,
+    count(points) FILTER (WHERE eoi_status = 'INVITED') AS n_invited, count(*) AS n_pool
+  FROM snap GROUP BY ALL
+  HAVING count(points) FILTER (WHERE eoi_status = 'INVITED') > 0)
+SELECT as_at_month, visa_type, occupation_code, cutoff,
+  lag(cutoff) OVER w AS prev_cutoff, cutoff - lag(cutoff) OVER w AS cutoff_change,
+  CAST(date_diff('month', lag(as_at_month) OVER w, as_at_month) AS INT) AS months_since_prev,
+  n_invited, n_pool
+FROM c WINDOW w AS (PARTITION BY visa_type, occupation_code ORDER BY as_at_month)""")

@@ -37,6 +37,7 @@ CASES = [
     ("eoi_month_over_month", "MONTH_OVER_MONTH_SQL"),
     ("eoi_time_to_invitation", "TIME_TO_INVITATION_SQL"),
     ("eoi_export_names", "EXPORT_NAMES_SQL"),
+    ("eoi_points_cutoff_trend", "POINTS_CUTOFF_TREND_SQL"),
 ]
 
 
