@@ -104,3 +104,16 @@ def test_workbook_and_csv_round_trip(spark, scratch_dir):
     write_files(csvs, scratch_dir, "file", ["line"], ["text", "n"], fmt="csv", line_end="\r\n")
     with open(os.path.join(scratch_dir, "f1.csv"), newline="") as fh:
         assert list(csv.reader(fh)) == [["text", "n"], ["a,b", "5"], ["", ""]]
+
+
+def test_unreadable_member_reported(spark):
+    good = zip_bytes({"a.csv": csv_text([["NSW", "1", "S", "111111", "j", "2026-01-01", "1"]]),
+                      "notes.txt": "x" * 200})
+    # Flip bytes inside the stored notes member so its checksum fails.
+    pos = good.index(b"x" * 50)
+    broken = good[:pos] + b"y" * 50 + good[pos + 50:]
+    rows = read_archive_rows(spark.createDataFrame([(9, broken)], "archive_id long, content binary")).collect()
+    errors = [(r.member, r.line_no) for r in rows if r.row_kind == "error"]
+    assert errors == [("notes.txt", 0)]
+    assert [r.readable for r in rows if r.row_kind == "archive" and r.member is None] == [False]
+    assert [r.line_no for r in rows if r.row_kind == "row"] == [1]
