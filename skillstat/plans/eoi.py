@@ -27,6 +27,7 @@ from ..operators.cube import (field_values, latest_only, requested_frame, slice_
                               snapshot_cube)
 from ..operators.selection import apply_selections, pick_dimensions, select_match, select_values
 from ..sinks.csv import write_single_csv
+from ..sinks.derived import publish
 from .. import fs
 from ..session import run_dir, work_dir
 from ..sources.tables import read_table
@@ -128,8 +129,9 @@ def clean_snapshot(spark: SparkSession, folder: str, materialize: bool = True) -
     path = snapshot_home(spark, folder)
     if not fs.exists(spark, f"{path}/snapshot/_SUCCESS"):
         raw = raw_records(spark, folder)
-        write_snapshot(snapshot_from(raw, occupation_catalogue(spark, folder)), quarantine(raw),
-                       f"{path}/snapshot", f"{path}/quarantine")
+        snap, rejected = snapshot_from(raw, occupation_catalogue(spark, folder)), quarantine(raw)
+        publish(spark, path, lambda target: write_snapshot(snap, rejected, f"{target}/snapshot",
+                                                           f"{target}/quarantine"))
     return spark.read.parquet(f"{path}/snapshot").select(*SNAPSHOT_COLUMNS)
 
 

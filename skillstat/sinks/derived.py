@@ -9,6 +9,7 @@ once and archives unpacked once, however many reports read them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,20 @@ def derived_table(spark: SparkSession, name: str, inputs: Sequence[str],
     """
     path = derived_path(spark, name, inputs)
     if not fs.exists(spark, f"{path}/_SUCCESS"):
-        if write is not None:
-            write(path)
-        else:
-            build().write.mode("overwrite").parquet(path)
+        publish(spark, path, write or (lambda target: build().write.parquet(target)))
     return spark.read.parquet(path)
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Write a folder under a private temporary name, then rename it to ``path``.
+
+    If another job published ``path`` first, its result is kept and this
+    job's copy is removed, so readers never see a half-written folder.
+    """
+    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+    write(tmp)
+    fs.mkdirs(spark, path.rsplit("/", 1)[0])
+    # A rename onto an existing folder would move this copy inside it, so an
+    # existing result is checked first and kept.
+    if fs.exists(spark, path) or not fs.rename(spark, tmp, path):
+        fs.delete(spark, tmp)
