@@ -43,8 +43,8 @@ def test_members_bad_archives_and_header_only(spark):
                     (1, "a.csv", 1, "NSW", "S1", "5"), (1, "a.csv", 2, None, "S2", None)]
     errors = [(r.archive_id, r.member, r.line_no) for r in rows if r.row_kind == "error"]
     assert errors == [(2, None, 0)]
-    verdicts = {r.archive_id: r.readable for r in rows if r.row_kind == "archive" and r.member is None}
-    assert verdicts == {1: True, 2: False}
+    readability = {r.archive_id: r.readable for r in rows if r.row_kind == "archive" and r.member is None}
+    assert readability == {1: True, 2: False}
     typed = typed_rows(spark.createDataFrame(rows)).filter("member = 'a.csv'").orderBy("line_no").collect()
     assert typed[0].month == dt.date(2026, 1, 1) and typed[0].employed == 5 and typed[1].employed is None
 
@@ -66,10 +66,10 @@ def test_latest_release_choice(spark, scratch_dir):
             archive(4, dt.date(2026, 1, 1), "main", ok[:20]),  # newest month, unreadable
             archive(5, dt.date(2025, 12, 1), "main", ok[:10], landed=dt.datetime(2025, 12, 25))]
     arch = spark.createDataFrame(rows, ARCH_SCHEMA)
-    verdicts = nero.archive_status(arch, scratch_dir + "/status")
-    rel = nero.latest_release_of(arch, verdicts, dt.date(2026, 1, 15), 3)
+    readability = nero.archive_status(arch, scratch_dir + "/status")
+    rel = nero.latest_release_of(arch, readability, dt.date(2026, 1, 15), 3)
     assert [(r.archive_id, r.kind) for r in rel.collect()] == [(1, "main")]
-    old = nero.latest_release_of(arch, verdicts, dt.date(2026, 4, 15), 3)
+    old = nero.latest_release_of(arch, readability, dt.date(2026, 4, 15), 3)
     assert old.count() == 0
 
 
