@@ -15,6 +15,7 @@ PAGE_SCHEMA = "page_id long, url string, site string, fetched_at timestamp_ntz,
 
 
 def pages_df(spark, docs, site="stats"):
+    """Made-up pages for the tests, one per document."""
     rows = [(i, f"https://example.test/{i}", site, dt.datetime(2026, 1, 1 + i), 200, h)
             for i, h in enumerate(docs)]
     return spark.createDataFrame(rows, PAGE_SCHEMA)
@@ -93,6 +94,7 @@ QUOTA_TABLE = """<table>
 
 
 def test_national_quota_fixture(spark):
+    # Made-up planning pages: a table split over blocks, no input, cut-off JSON, no table, failed fetch.
     half = len(QUOTA_TABLE) // 2
     docs = [planning_page([{"block": QUOTA_TABLE[:half]}, {}, {"block": QUOTA_TABLE[half:]}]),
             "<html><body>no input</body></html>",

@@ -34,6 +34,7 @@ def test_members_bad_archives_and_header_only(spark):
                                          ["", "2", "S2", "222222", "x", "2026-01-01", ""]]),
                       "B.CSV": csv_text([["VIC", "3", '"Quoted ""name"""', "333333", "y", "2026-01-01", "7"]]),
                       "notes.txt": "not data", "empty.csv": HEADER + "\r\n"})
+    # Made up for the test: a truncated copy of the archive, which cannot open.
     corrupt = good[: len(good) // 2]
     arch = spark.createDataFrame([(1, good), (2, corrupt)], "archive_id long, content binary")
     rows = read_archive_rows(arch).collect()
@@ -60,6 +61,7 @@ def archive(aid, month: dt.date, kind, content, landed=dt.datetime(2026, 1, 20))
 
 
 def test_latest_release_choice(spark, scratch_dir):
+    # Made-up archive listing with readable and truncated archives.
     ok = zip_bytes({"x.csv": csv_text([["NSW", "1", "S", "111111", "j", "2025-12-01", "1"]])})
     rows = [archive(1, dt.date(2025, 12, 1), "main", ok),
             archive(2, dt.date(2025, 11, 1), "main", ok), archive(3, dt.date(2025, 11, 1), "regional", ok),
