@@ -7,6 +7,8 @@ quote and escape, NULL and empty string both written as an empty field.
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
 
 from pyspark.sql import DataFrame
@@ -36,24 +38,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:
     """Write ``df`` as exactly one CSV file at ``path``; fail if it exists.
 
-    Meant for aggregated results (a cube, a report): the rows pass through one
-    task.  The file is written under a temporary folder and renamed into place.
+    The rows are range-partitioned on ``order_by`` and written in parallel as
+    ordered part files without headers; the header line and the parts are
+    then streamed, in order, into the one target file.  No task ever holds
+    more than its range, whatever the size of the result.
     """
     spark = df.sparkSession
     if fs.exists(spark, path):
         raise FileExistsError(path)
     parent = path.rsplit("/", 1)[0]
     tmp = f"{parent}/_tmp-{uuid.uuid4().hex}"
-    out = df.orderBy(*order_by) if order_by else df.coalesce(1)
     if order_by:
-        out = out.coalesce(1)
-    out.write.options(**CSV_OPTIONS).csv(tmp)
-    parts = [n for n in fs.list_names(spark, tmp) if n.startswith("part-") and n.endswith(".csv")]
-    if len(parts) == 1:
-        if not fs.rename(spark, f"{tmp}/{parts[0]}", path):
-            raise FileExistsError(path)
-    else:
-        # An empty result leaves no part file: write the header alone.
-        fs.commit_text(spark, path, ",".join(df.columns) + "\n")
+        parts_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(parts_n, *order_by).sortWithinPartitions(*order_by)
+    df.write.options(**{**CSV_OPTIONS, "header": "false"}).csv(f"{tmp}/parts")
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    fs.write_text(spark, f"{tmp}/header.csv", header.getvalue())
+    parts = sorted(n for n in fs.list_names(spark, f"{tmp}/parts") if n.startswith("part-"))
+    fs.concat_files(spark, [f"{tmp}/header.csv", *[f"{tmp}/parts/{n}" for n in parts]], path)
     fs.delete(spark, tmp)
     return path
