@@ -86,3 +86,15 @@ def test_read_csv_and_pages(spark, scratch_dir):
         fh.write("<html><body><table><tr><td>1</td></tr></table>\n</body></html>")
     pages = read_pages(spark, [p]).collect()
     assert len(pages) == 1 and pages[0].html.startswith("<html>") and pages[0].url.endswith("p.html")
+
+
+def test_recent_months_order_by_date(spark, sf01):
+    from skillstat.plans import eoi
+    rows = eoi.eoi_recent_months(spark, sf01, n=5).orderBy("recency").collect()
+    assert [r.recency for r in rows] == [1, 2, 3, 4, 5]
+    starts = [r.month_start for r in rows]
+    assert starts == sorted(starts, reverse=True)
+    everything = eoi.eoi_recent_months(spark, sf01).collect()
+    by_text = {r.as_at_month: r.recency for r in everything}
+    if "12/2025" in by_text and "02/2026" in by_text:
+        assert by_text["02/2026"] < by_text["12/2025"]
