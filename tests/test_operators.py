@@ -98,3 +98,13 @@ def test_recent_months_order_by_date(spark, sf01):
     by_text = {r.as_at_month: r.recency for r in everything}
     if "12/2025" in by_text and "02/2026" in by_text:
         assert by_text["02/2026"] < by_text["12/2025"]
+
+
+def test_command_line_job_lookup():
+    import pytest
+
+    from skillstat.__main__ import find_job
+    from skillstat.plans import portal
+    assert find_job("portal_status_report") is portal.portal_status_report
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
