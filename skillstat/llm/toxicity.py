@@ -10,6 +10,7 @@ also how single words are learned from labels of whole texts.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,9 +29,9 @@ CODES = SYMBOLS ** 3
 DECAY = 0.6            # weight of a subsequence per letter left out
 # Distances from the first to the second and from the second to the third letter.
 STEPS = ((1, 1), (1, 2), (2, 1), (2, 2), (1, 3), (3, 1))
-SAMPLE_TEXTS = 4000    # labelled texts that training uses at most, half of them toxic if there are so many
+SAMPLE_TEXTS = 3000    # labelled texts that training uses at most, half of them toxic if there are so many
 SAMPLE_BYTES = 20_000  # longer texts are not used for training
-LANDMARKS = 400
+LANDMARKS = 300
 ROUNDS = 4
 HARD_WORDS = 1500      # counterexamples added per round
 MIN_EVIDENCE = 5.0     # standard errors by which an insult's letters must be more frequent in toxic texts
@@ -132,16 +133,16 @@ class Model:
 def _word_table(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Different words of all texts, and (text, word) pairs."""
     known: dict[bytes, int] = {}
-    owners, words = [], []
+    owners, words = array("q"), array("q")
     for number, text in enumerate(texts):
         data = np.frombuffer(text.encode().lower(), np.uint8)
         starts = fragment_starts(data, np.array([0, len(data)])) if len(data) else np.zeros(0, int)
         raw = data.tobytes()
         mine = {known.setdefault(raw[a:b].translate(None, _SIGNS), len(known))
                 for a, b in zip(starts, [*starts[1:], len(raw)])}
-        owners += [number] * len(mine)
-        words += mine
-    return list(known), np.array(owners, np.int64), np.array(words, np.int64)
+        owners.extend([number] * len(mine))
+        words.extend(mine)
+    return list(known), np.frombuffer(owners, np.int64), np.frombuffer(words, np.int64)
 
 
 def _features(words: list[bytes]) -> np.ndarray:
@@ -156,7 +157,7 @@ def _features(words: list[bytes]) -> np.ndarray:
     return rows / kernel_size(sizes)[:, None]
 
 
-def _separate(points: np.ndarray, labels: np.ndarray, counts: np.ndarray, cost: float = 10.0) -> np.ndarray:
+def _separate(points: np.ndarray, labels: np.ndarray, counts: np.ndarray, cost: float = 100.0) -> np.ndarray:
     """Primal support vector machine with squared hinge loss, by Newton steps.
 
     Both classes weigh the same; within a class a point weighs by its count.
@@ -212,7 +213,10 @@ def train(texts: list[str], labels: list[int]) -> Model:
              for side, label in ((toxic, 1), (~toxic, 0))]
     letters, letter_counts = letters_of(data, starts)
     codes, _ = next(iter(subsequences(letters, letter_counts)))
-    evidence = np.zeros(len(words), np.float32)
+    sizes = [(marks == 1).sum(), (marks == 0).sum()]
+    evidence = _excess(rates[0] * sizes[0], rates[1] * sizes[1], *sizes)
+    frequent = np.argsort(-evidence, kind="stable")[:LANDMARKS // 4]
+    frequent = frequent[evidence[frequent] >= MIN_EVIDENCE]
     contrast = _contrast(codes, letter_counts, owners, members, marks)
     word_of = np.repeat(np.arange(len(words)), letter_counts)[:len(codes)]
     np.maximum.at(evidence, word_of, contrast[codes])
@@ -226,7 +230,8 @@ def train(texts: list[str], labels: list[int]) -> Model:
     often = often[(contrast[codes[often]] >= MIN_EVIDENCE) & np.isin(word_of[often], guilty)]
     last = np.append(codes[often][1:] != codes[often][:-1], True)
     leaders = often[last][np.argsort(-contrast[codes[often[last]]], kind="stable")]
-    typical = [words[i] for i in dict.fromkeys(word_of[leaders].tolist())][:LANDMARKS // 2]
+    leaders = np.concatenate([frequent, word_of[leaders]])
+    typical = [words[i] for i in dict.fromkeys(leaders.tolist())][:LANDMARKS // 2]
     clean = others[np.linspace(0, len(others) - 1, min(len(others), HARD_WORDS)).astype(int)]
     for _ in range(ROUNDS):
         model = _kernel_machine([words[i] for i in guilty], [words[i] for i in clean], rates[0][guilty], typical)
@@ -248,12 +253,12 @@ def _kernel_machine(guilty: list[bytes], clean: list[bytes], counts: np.ndarray,
     broken = [w[:len(w) // 2] + b"x" + w[len(w) // 2:] for w in guilty]
     words = guilty + broken + clean
     target = np.repeat([1.0, -1.0], [len(guilty) * 2, len(clean)])
-    counts = np.concatenate([counts, counts / 2, np.ones(len(clean))])
+    counts = np.concatenate([counts, counts, np.ones(len(clean))])
     spread = typical + [clean[i] for i in np.linspace(0, len(clean) - 1, min(len(clean), LANDMARKS // 2)).astype(int)]
     landmarks = _features(spread)
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     root = (vectors / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-    points = np.concatenate([_features(words[at:at + 500]) @ landmarks.T for at in range(0, len(words), 500)]) @ root
+    points = np.concatenate([_features(words[at:at + 200]) @ landmarks.T for at in range(0, len(words), 200)]) @ root
     plane = _separate(points, target, counts)
     weights = ((root @ plane[:-1]) @ landmarks).astype(np.float32)
     weights[0] = 0
@@ -266,21 +271,29 @@ def _contrast(codes, letter_counts, owners, members, marks) -> np.ndarray:
     at = np.flatnonzero(codes)
     pairs = np.unique(word_of[at] * CODES + codes[at])
     word, code = pairs // CODES, pairs % CODES
-    first = np.searchsorted(word, members)
-    many = np.searchsorted(word, members, side="right") - first
-    text = np.repeat(owners, many)
-    place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(first, many)
-    held = np.unique(text * CODES + code[place])
-    toxic = marks[held // CODES] == 1
     sizes = [(marks == 1).sum(), (marks == 0).sum()]
-    held = [np.bincount(held[side] % CODES, minlength=CODES) for side in (toxic, ~toxic)]
-    common = (held[0] + held[1] + 1) / (sum(sizes) + 2)
-    error = np.sqrt(common * (1 - common) * (1 / sizes[0] + 1 / sizes[1]))
-    weights = ((held[0] / sizes[0] - held[1] / sizes[1]) / error).astype(np.float32)
+    held = np.zeros((2, CODES))
+    # Some texts at a time, since every text has thousands of subsequences.
+    for at in range(0, len(marks), 100):
+        low, high = np.searchsorted(owners, [at, at + 100])
+        first = np.searchsorted(word, members[low:high])
+        many = np.searchsorted(word, members[low:high], side="right") - first
+        place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(first, many)
+        pairs = np.unique(np.repeat(owners[low:high], many) * CODES + code[place])
+        toxic = marks[pairs // CODES] == 1
+        held += [np.bincount(pairs[side] % CODES, minlength=CODES) for side in (toxic, ~toxic)]
+    weights = _excess(held[0], held[1], *sizes)
     weights[0] = 0
     return weights
 
 
+def _excess(toxic: np.ndarray, clean: np.ndarray, toxic_texts: int, clean_texts: int) -> np.ndarray:
+    """Standard errors by which the share of toxic texts exceeds that of clean ones."""
+    common = (toxic + clean + 1) / (toxic_texts + clean_texts + 2)
+    error = np.sqrt(common * (1 - common) * (1 / toxic_texts + 1 / clean_texts))
+    return ((toxic / toxic_texts - clean / clean_texts) / np.maximum(error, 1e-9)).astype(np.float32)
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on a bounded sample of documents (doc_id, text) with labels (doc_id, toxic).
 
