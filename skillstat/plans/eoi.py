@@ -16,6 +16,7 @@ always combined with month and visa or pre-aggregated first.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,7 +28,6 @@ from ..operators.cube import (field_values, latest_only, requested_frame, slice_
                               snapshot_cube)
 from ..operators.selection import apply_selections, pick_dimensions, select_match, select_values
 from ..sinks.csv import write_single_csv
-from ..sinks.derived import publish
 from .. import fs
 from ..session import run_dir, work_dir
 from ..sources.tables import read_table
@@ -126,15 +126,28 @@ def clean_snapshot(spark: SparkSession, folder: str, materialize: bool = True) -
     """
     if not materialize:
         return snapshot_from(raw_records(spark, folder), occupation_catalogue(spark, folder))
-    path = snapshot_home(spark, folder)
-    if not fs.exists(spark, f"{path}/snapshot/_SUCCESS"):
-        raw = raw_records(spark, folder)
-        snap, rejected = snapshot_from(raw, occupation_catalogue(spark, folder)), quarantine(raw)
-        publish(spark, path, lambda target: write_snapshot(snap, rejected, f"{target}/snapshot",
-                                                           f"{target}/quarantine"))
+    path = latest_version(spark, snapshot_home(spark, folder)) or new_version(spark, folder)
     return spark.read.parquet(f"{path}/snapshot").select(*SNAPSHOT_COLUMNS)
 
 
+def latest_version(spark: SparkSession, home: str) -> str | None:
+    """Folder of the newest complete snapshot below ``home``; one left half-written has no commit."""
+    versions = [name for name in fs.list_names(spark, f"{home}/commits") if name.isdigit()]
+    return f"{home}/{max(versions)}" if versions else None
+
+
+def new_version(spark: SparkSession, folder: str) -> str:
+    """Write the snapshot and its quarantine to a folder of their own, then commit it."""
+    home = snapshot_home(spark, folder)
+    version = f"{time.time_ns():020d}"
+    raw = raw_records(spark, folder)
+    write_snapshot(snapshot_from(raw, occupation_catalogue(spark, folder)), quarantine(raw),
+                   f"{home}/{version}/snapshot", f"{home}/{version}/quarantine")
+    fs.mkdirs(spark, f"{home}/commits")
+    fs.commit_text(spark, f"{home}/commits/{version}", version)
+    return f"{home}/{version}"
+
+
 def snapshot_home(spark: SparkSession, folder: str) -> str:
     """Where the snapshot of the extracts in ``folder`` lives: below the shared
     work folder, under a fingerprint of the input files."""
@@ -163,11 +176,13 @@ def eoi_snapshot_ingest(spark: SparkSession, folder: str, out_dir: str | None =
     The landed schema is checked first; unreadable rows go to a quarantine
     table with a reason; the snapshot is written partitioned by month under
     ``out_dir`` and read back, which also cuts the lineage for whatever runs
-    next.  By default ``out_dir`` is the snapshot's home for these inputs, so
-    the reports that follow read this table; a rerun replaces it.
+    next.  By default it becomes the newest version of the snapshot for these
+    inputs, which the reports that follow read; an interrupted run changes
+    nothing for them.
     """
+    if not out_dir:
+        return spark.read.parquet(f"{new_version(spark, folder)}/snapshot").select(*SNAPSHOT_COLUMNS)
     raw = raw_records(spark, folder)
-    out_dir = out_dir or snapshot_home(spark, folder)
     write_snapshot(snapshot_from(raw, occupation_catalogue(spark, folder)), quarantine(raw),
                    f"{out_dir}/snapshot", f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/snapshot").select(*SNAPSHOT_COLUMNS)

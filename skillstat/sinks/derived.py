@@ -18,8 +18,12 @@ from .. import fs
 from ..session import work_dir
 
 
+# Raised with every change to what a parser returns, so that tables written by older code are not reused.
+PARSER_VERSION = 2
+
+
 def derived_path(spark: SparkSession, name: str, inputs: Sequence[str]) -> str:
-    return f"{work_dir(spark)}/derived/{name}/{fs.fingerprint(spark, list(inputs))}"
+    return f"{work_dir(spark)}/derived/{name}-{PARSER_VERSION}/{fs.fingerprint(spark, list(inputs))}"
 
 
 def derived_table(spark: SparkSession, name: str, inputs: Sequence[str],

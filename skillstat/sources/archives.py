@@ -49,8 +49,8 @@ def _reader(columns: Sequence[str], parse_rows: bool):
     def empty_row(aid, kind, member, line_no, error, readable):
         return [aid, kind, member, line_no, *([None] * len(columns)), error, readable]
 
-    def member_rows(zf: zipfile.ZipFile, name: str, aid: int) -> Iterator[list]:
-        """Data rows of one CSV member, in chunks of one pyarrow block."""
+    def member_batches(zf: zipfile.ZipFile, name: str) -> Iterator[pa.RecordBatch]:
+        """Parsed lines of one CSV member, one pyarrow block at a time."""
         opts = pacsv.ConvertOptions(column_types={c: pa.string() for c in columns},
                                     null_values=[""], strings_can_be_null=True,
                                     quoted_strings_can_be_null=True)
@@ -61,14 +61,17 @@ def _reader(columns: Sequence[str], parse_rows: bool):
             missing = [c for c in columns if c not in reader.schema.names]
             if missing:
                 raise ValueError(f"header lacks {missing}")
-            line_no = 0
-            for batch in reader:
-                cols = [batch.column(c).to_pylist() for c in columns]
-                chunk = []
-                for i in range(batch.num_rows):
-                    line_no += 1
-                    chunk.append([aid, "row", name, line_no, *[c[i] for c in cols], None, None])
-                yield chunk
+            yield from reader
+
+    def member_rows(zf: zipfile.ZipFile, name: str, aid: int) -> Iterator[list]:
+        line_no = 0
+        for batch in member_batches(zf, name):
+            cols = [batch.column(c).to_pylist() for c in columns]
+            chunk = []
+            for i in range(batch.num_rows):
+                line_no += 1
+                chunk.append([aid, "row", name, line_no, *[c[i] for c in cols], None, None])
+            yield chunk
 
     def verify(zf: zipfile.ZipFile, name: str) -> None:
         # Reading a member to its end checks its CRC.
@@ -76,6 +79,11 @@ def _reader(columns: Sequence[str], parse_rows: bool):
             while fh.read(1 << 22):
                 pass
 
+    def parse_through(zf: zipfile.ZipFile, name: str) -> None:
+        """Parse a member to its end before any row leaves, so that a bad one gives an error and no rows."""
+        for _ in member_batches(zf, name):
+            pass
+
     def read_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list = []
         for pdf in batches:
@@ -102,6 +110,7 @@ def _reader(columns: Sequence[str], parse_rows: bool):
                         continue
                     pending: list = []
                     try:
+                        parse_through(zf, name)
                         for chunk in member_rows(zf, name, aid):
                             pending.extend(chunk)
                             if len(pending) >= _OUT_ROWS:
