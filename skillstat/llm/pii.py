@@ -65,19 +65,20 @@ def format_spans(text: Column) -> Column:
 
 
 def _surrounded(text: Column, spans: Column) -> Column:
-    """Words with digits: place, value, the words left and right, and whether a fixed format explains them."""
-    def one(span: Column) -> Column:
+    """Seeds and unexplained words with digits: place, value, the words left and right, and whether it is a seed."""
+    def one(span: Column, seed: bool) -> Column:
         left = F.substring(text, F.greatest(span["start"] - 40, F.lit(0)) + 1, F.least(span["start"], F.lit(40)))
         right = F.substring(text, span["end"] + 1, F.lit(40))
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        seed = F.exists(spans, lambda s: (s["start"] < span["end"]) & (s["end"] > span["start"]))
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), F.xxhash64(value).alias("value"),
             F.lower(F.regexp_extract(left, r"(\S+)\s+$", 1)).alias("left"),
-            F.lower(F.regexp_extract(right, r"^\s+(\S+)", 1)).alias("right"), seed.alias("seed"))
+            F.lower(F.regexp_extract(right, r"^\s+(\S+)", 1)).alias("right"), F.lit(seed).alias("seed"))
 
     enough = match_spans(text, _TOKEN, len(KINDS), LEARNED, lambda m: F.length(_digits(m)) >= MIN_DIGITS)
-    return F.when(F.size(spans) >= 0, F.transform(enough, one))
+    unknown = F.filter(enough, lambda word: ~F.exists(
+        spans, lambda s: (s["start"] < word["end"]) & (s["end"] > word["start"])))
+    return F.concat(F.transform(spans, lambda s: one(s, True)), F.transform(unknown, lambda s: one(s, False)))
 
 
 def _patterns(row: Column) -> Column:
@@ -89,7 +90,7 @@ def _patterns(row: Column) -> Column:
 def sure_patterns(words: DataFrame, run: str) -> DataFrame:
     """Patterns whose surrounded values are mostly personal data: (pattern, confidence).
 
-    ``words`` has one row per word with digits: value, seed, left, right.  A
+    ``words`` has one row per seed or other word with digits: value, seed, left, right.  A
     pattern's confidence is the mean score of its different values, damped by
     one unknown value; a value of unknown format scores the mean of its patterns.
     """
@@ -122,7 +123,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     base = docs.select("doc_id", text.alias("text")).withColumn("base", format_spans(F.col("text")))
     places = saved(base.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "base",
-        F.when(F.col("text").rlike("[0-9]"), _surrounded(F.col("text"), F.col("base"))).alias("words")),
+        F.when(F.col("text").rlike("[0-9@]"), _surrounded(F.col("text"), F.col("base"))).alias("words")),
         f"{run}/places")
     words = places.select("row", F.inline("words"))
     patterns = sure_patterns(words.select("value", "seed", "left", "right"), run)

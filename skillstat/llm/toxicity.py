@@ -65,7 +65,7 @@ def fragment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return starts
     single = np.ones(len(starts), bool)
     inner = starts < len(data) - 1
-    single[inner] = space[starts[inner] + 1]
+    single[inner] = space[starts[inner] + 1] | first[starts[inner] + 1]
     joined = np.zeros(len(starts), bool)
     joined[1:] = single[1:] & single[:-1] & ~first[starts[1:]]
     return starts[~joined]
