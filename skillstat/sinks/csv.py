@@ -10,8 +10,11 @@ from __future__ import annotations
 import csv
 import io
 import uuid
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from .. import fs
 
@@ -35,6 +38,32 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def csv_cell(value: Column) -> Column:
+    """Text as a CSV cell: quoted where it must be, NULL as an empty cell."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(value.rlike('[",\r\n]'), quoted).otherwise(value), F.lit(""))
+
+
+def csv_line(cells: Sequence[str]) -> str:
+    """One CSV line without its line end."""
+    line = io.StringIO()
+    csv.writer(line, lineterminator="").writerow(cells)
+    return line.getvalue()
+
+
+def write_csv_lines(lines: DataFrame, header: str, path: str) -> None:
+    """Write finished CSV lines (one text column) as part files that each begin with ``header``."""
+    def headed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        schema = pa.schema([("value", pa.string())]) if first is None else first.schema
+        yield pa.RecordBatch.from_pydict({"value": [header]}, schema=schema)
+        if first is not None:
+            yield first
+            yield from batches
+
+    lines.mapInArrow(headed, "value string").write.text(path)
+
+
 def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:
     """Write ``df`` as exactly one CSV file at ``path``; fail if it exists.
 
@@ -52,9 +81,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None
         parts_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(parts_n, *order_by).sortWithinPartitions(*order_by)
     df.write.options(**{**CSV_OPTIONS, "header": "false"}).csv(f"{tmp}/parts")
-    header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow(df.columns)
-    fs.write_text(spark, f"{tmp}/header.csv", header.getvalue())
+    fs.write_text(spark, f"{tmp}/header.csv", csv_line(df.columns) + "\n")
     parts = sorted(n for n in fs.list_names(spark, f"{tmp}/parts") if n.startswith("part-"))
     fs.concat_files(spark, [f"{tmp}/header.csv", *[f"{tmp}/parts/{n}" for n in parts]], path)
     fs.delete(spark, tmp)

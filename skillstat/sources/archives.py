@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import contextlib
 import io
-import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 
@@ -176,7 +175,3 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     return (rows.filter(F.col("row_kind") == "row")
             .withColumn("month", F.try_to_date(F.col("month"), "yyyy-MM-dd"))
             .withColumn("employed", F.regexp_replace("employed", ",", "").try_cast("bigint")))
-
-
-def scratch_path(base: str, name: str) -> str:
-    return f"{base}/{name}-{uuid.uuid4().hex[:8]}"

@@ -50,6 +50,17 @@ def test_combine_tables(spark):
     assert got == {1: ("1", "2", None), 2: (None, "3", "4")}
 
 
+def test_names_that_repeat_or_differ_in_case_stay_apart(spark):
+    cells = spark.createDataFrame(
+        [(1, 0, 0, 0, "A", "1"), (1, 0, 0, 1, "A", "2"), (1, 0, 0, 2, "A.1", "3"), (2, 0, 0, 0, "State", "4"),
+         (3, 0, 0, 0, "state", "5")],
+        "page_id long, table_idx int, row_idx int, col_pos int, column_name string, value string")
+    wide = tables.combine_tables(cells)
+    assert wide.columns[3:] == ["A", "A.2", "A.1", "State", "state.1"]
+    got = {r.page_id: tuple(r)[3:] for r in wide.collect()}
+    assert got == {1: ("1", "2", "3", None, None), 2: (None, None, None, "4", None), 3: (None, None, None, None, "5")}
+
+
 def test_number_chunks_by_blocks(spark):
     df = spark.createDataFrame([("NSW" if i <= 7 else "VIC", i) for i in range(1, 11)], "k string, line long")
     out = {r.line: r.chunk for r in windows.number_chunks(df, ["k"], ["line"], size=3, block=2).collect()}

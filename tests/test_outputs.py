@@ -96,6 +96,25 @@ def test_harvest_side_outputs(spark, sf01, scratch_dir):
     assert len(saved) == less.filter(F.col("html").isNotNull()).count()
 
 
+def test_wide_harvest_has_one_column_per_name(spark, scratch_dir):
+    rows = spark.createDataFrame(
+        [(1, 0, 0, "u1", ["A", "A", "A.1", "url"], ["1", 'say "x", y', None, "z"]),
+         (2, 1, 0, "u2", ["State"], ["4"]), (3, 0, 0, None, ["state", "A"], ["5", "two\nlines"])],
+        "page_id long, table_idx int, row_idx int, url string, names array<string>, values array<string>")
+    harvest.write_wide(rows, f"{scratch_dir}/wide", dt.datetime(2026, 3, 5, 12, 0))
+    found = []
+    for name in os.listdir(f"{scratch_dir}/wide"):
+        if name.startswith("part-"):
+            with open(f"{scratch_dir}/wide/{name}", newline="") as file:
+                header, *lines = csv.reader(file)
+            assert header == ["A", "A.2", "A.1", "url.1", "State", "state", "_source_table_idx", "url", "run_at"]
+            found += lines
+    run_at = "2026-03-05 12:00:00"
+    assert sorted(found) == [["", "", "", "", "4", "", "1", "u2", run_at],
+                             ["1", 'say "x", y', "", "z", "", "", "0", "u1", run_at],
+                             ["two\nlines", "", "", "", "", "5", "0", "", run_at]]
+
+
 def test_status_report_outputs(spark, sf01, scratch_dir):
     report = portal.portal_status_report(spark, sf01, out_dir=scratch_dir)
     with open(os.path.join(scratch_dir, "state_visa_status.csv"), newline="") as fh:
