@@ -35,3 +35,14 @@ def test_snapshot_scan_prunes_columns(spark, sf01):
     plan = plan_of(eoi.eoi_pool_rollup(spark, sf01))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "occupation_title" not in scan and "extract_file" not in scan
+
+
+@pytest.mark.parametrize("name", ["portal_fetch_status", "portal_first_available", "portal_status_history",
+                                  "portal_availability", "portal_phrase_hits"])
+def test_page_sources_are_never_shuffled(spark, sf01, name):
+    plan = getattr(portal, name)(spark, sf01)._jdf.queryExecution().executedPlan()
+    below = plan.toString().split("Exchange hashpartitioning")[1:]
+    assert below
+    for part in below:
+        node = part.splitlines()[1]      # what the shuffle reads
+        assert "html#" not in node.split("output=")[-1] or "isnotnull(html" in node, node
