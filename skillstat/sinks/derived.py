@@ -19,7 +19,7 @@ from ..session import work_dir
 
 
 # Raised with every change to what a parser returns, so that tables written by older code are not reused.
-PARSER_VERSION = 2
+PARSER_VERSION = 3
 
 
 def derived_path(spark: SparkSession, name: str, inputs: Sequence[str]) -> str:

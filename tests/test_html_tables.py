@@ -8,8 +8,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from skillstat.functions.html import visible_text
 from skillstat.plans import harvest, quota
-from skillstat.sources.html_tables import page_rows
+from skillstat.sources.html_tables import expand_spans, page_rows, parse_tables
 
 PAGE_SCHEMA = "page_id long, url string, site string, fetched_at timestamp_ntz, http_status int, html string"
 
@@ -149,3 +150,25 @@ def test_harvest_matches_parser_over_corpus(spark, sf01):
                     v = row[i] if i < len(row) else (None if i < width else "")
                     want.append((p.page_id, t_idx, r_idx, i, v))
     assert got == sorted(want, key=lambda x: (x[0], x[1], x[2], x[3], x[4] or ""))
+
+
+def test_markup_of_cut_off_pages_is_no_text():
+    for end in ("<b cla", '<b class="x', "<!-- abc", "</t"):
+        table = parse_tables("<table><tr><td>y" + end)[0]
+        assert table.rows[0].cells[0].nodes == ["y"], end
+    assert "".join(parse_tables("<table><tr><td>a<!-->b &am")[0].rows[0].cells[0].nodes) == "ab &am"
+
+
+def test_rowspan_zero_reaches_the_end_of_the_section():
+    rows = parse_tables("<table><tr><td rowspan=0>a<td>1<tr><td>2<tr><td>3</table>")[0].own_rows
+    assert expand_spans([r.own_cells for r in rows]) == [["a", "1"], ["a", "2"], ["a", "3"]]
+
+
+def test_visible_text_follows_html5(spark):
+    pages = {"<p class=it's>don't stop</p> open": "don't stop open", "a<!-->b<!--->c<!-- d --!>e": "abce",
+             "<title>x <b> y</title><i>z": "x <b> yz", "<TextArea a='>'>1</TEXTAREA >2": "12",
+             '<a title="a>b" href = \'>\'>t</a>': "t", "a < b </> c <?x?><!doctype html>d": "a < b  c d",
+             "<script>if (a<b) '</script>'": "'", "<style-x>s</style-x><script src=x": "s", "y<b cla": "y", "q<": "q<"}
+    rows = spark.createDataFrame([(p,) for p in pages], "html string")
+    got = {r.html: r.text for r in rows.select("html", visible_text("html").alias("text")).collect()}
+    assert got == pages
