@@ -118,6 +118,22 @@ def _even(steps: list[list[int]]) -> list[list[int]]:
     return [row + [0] * (longest - len(row)) for row in steps]
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """doc_id, text_hash, fp and component_id of every row."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    run = run_dir(spark, "near-duplicates")
+    signed = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                               fingerprint(F.col("text"), shingle_words).alias("fp")), f"{run}/signed")
+    # Exact copies collapse here, before anything is compared.
+    nodes = saved(signed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), f"{run}/nodes")
+    roots = connected_components(fingerprint_links(nodes, radius), run)
+    rooted = nodes.join(roots, nodes.fp == roots.node, "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return signed.join(rooted.join(smallest, "root").select("fp", "root", "component_id"), "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Group documents (doc_id, text) whose fingerprints are linked, directly or through others.
 
@@ -128,32 +144,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     group without any doc_id has a null component_id.  An empty table gives an
     empty result.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    run = run_dir(spark, "near-duplicates")
-    signed = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")), f"{run}/signed")
-    # Exact copies collapse here, before anything is compared.
-    nodes = saved(signed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), f"{run}/nodes")
-    roots = connected_components(fingerprint_links(nodes, radius), run)
-    rooted = nodes.join(roots, nodes.fp == roots.node, "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fp", "component_id")
-    return signed.join(named, "fp").select(
+    return _grouped(docs, shingle_words, radius).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Documents without near-duplicates: of each group only the one with the smallest doc_id stays.
+    """Documents without near-duplicates: exactly one row of each group stays, with all its columns.
 
-    Rows without doc_id stay unless another such row has the same text.
-    Repeated rows are reduced to one.  All columns are kept.
+    That is the row with the smallest doc_id; rows without an id come last, and
+    rows that share the smallest id are told apart by their text.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    copy = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(1))
-    ranked = docs.join(dropped, "doc_id", "left_anti").select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.row_number().over(copy).alias("n"))
+    groups = _grouped(docs, shingle_words, radius)
+    best = groups.groupBy("root").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("best"))
+    # Renamed as one struct, so that columns of the documents cannot clash with it.
+    kept = best.select(F.struct("best.doc_id", "best.text_hash").alias("kept_key"))
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+    ranked = docs.join(kept, key == kept["kept_key"], "left_semi").select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+        F.row_number().over(Window.partitionBy(key).orderBy(F.lit(1))).alias("n"))
     return ranked.where("n = 1").select("row.*")
 
 

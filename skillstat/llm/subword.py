@@ -18,15 +18,18 @@ from ..sources.tables import read_table
 
 # How the vocabulary's authors split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WHOLE_PATTERN = r"[\s\S]+"
 PIECE_CHARS = 50_000
 # No match of the split pattern has white space after anything else, so a text may be cut there.
 _SAFE_CUT = regex.compile(r"(?<=\S)(?=\s)")
+# The split pattern tries every end of a run of white space, and gives up on very long ones.
+_LONG_SPACE = regex.compile(r"\s{4096,}+")
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
@@ -44,10 +47,22 @@ def pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
     return [text[start:end] for start, end in zip(cuts, cuts[1:] + [len(text)])]
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+def encode_text(ranks: bytes, text: str) -> list[int]:
+    """Token ids of a text of any length by the contents of a rank file.
+
+    A long run of white space is one match of the split pattern, but for its
+    last character where a word follows; it is encoded as such.
+    """
     ids: list[int] = []
-    for piece in pieces(text):
-        ids += encoding.encode_ordinary(piece)
+    at = 0
+    for run in _LONG_SPACE.finditer(text) if len(text) > 4096 else ():
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        for piece in pieces(text[at:run.start()]):
+            ids += _encoding(ranks).encode_ordinary(piece)
+        ids += _encoding(ranks, WHOLE_PATTERN).encode_ordinary(text[run.start():end])
+        at = end
+    for piece in pieces(text[at:]):
+        ids += _encoding(ranks).encode_ordinary(piece)
     return ids
 
 
@@ -74,8 +89,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def apply(texts: pa.Array) -> pa.Array:
-            encoding = _encoding(ranks.value)
-            ids = [np.array(encode_text(encoding, t.as_py() or ""), np.int32) for t in texts]
+            ids = [np.array(encode_text(ranks.value, t.as_py() or ""), np.int32) for t in texts]
             ends = np.cumsum([0] + [len(i) for i in ids])
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                             pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir, ship_package
@@ -133,36 +133,39 @@ def _bounds(pages: DataFrame) -> list[int]:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """Pages whose payload another page stores: (page_id, refers_to), the largest id of equal payloads.
+    """Payloads that another page stores: (page_id, digest, refers_to), the largest id of equal payloads.
 
-    Payloads below REVISIT_BYTES never count.  Rows without an id, and
-    repeated rows of the largest id, store their own.
+    Payloads below REVISIT_BYTES never count.  Repeated rows of the largest id
+    store their own.
     """
     long = pages.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.sha1("html").alias("digest"))
     last = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return long.join(last, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return (long.join(last, "digest").where("refers_to is not null and (page_id is null or page_id < refers_to)")
+            .select("page_id", "digest", "refers_to").distinct())
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write every page (page_id, url, html) below ``folder`` and return the manifest.
 
-    A null html is an empty payload, a null url leaves out its header, and
-    pages without an id come first.  Repeated rows give repeated records.  An
-    empty table gives an empty manifest.  Other columns are ignored.
+    A null html is an empty payload and a null url leaves out its header.
+    Pages without an id are spread by payload and come first in their files.
+    Rows that share an id are told apart by payload; repeated rows give
+    repeated records.  An empty table gives an empty manifest.  Other columns
+    are ignored.
     """
     spark = pages.sparkSession
     ship_package(spark)
     bounds = _bounds(pages)
+    shards = len(bounds) + 1
     known = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>") if bounds else F.array()
-    shard = F.size(F.filter(known, lambda b: b <= F.col("page_id")))
+    shard = F.when(F.col("page_id").isNull(), F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")).otherwise(
+        F.size(F.filter(known, lambda b: b <= F.col("page_id"))))
     # A revisit's reference travels as a row of its own, sorted just before the page: the pages move only once.
-    rows = (pages.select("page_id", "url", "html", F.lit(None).cast("long").alias("refers_to"), F.lit(1).alias("part"))
-            .unionByName(revisits(pages).select("page_id", F.lit(None).cast("string").alias("url"),
-                                                F.lit(None).cast("string").alias("html"), "refers_to",
-                                                F.lit(0).alias("part"))))
-    ranged = (rows.withColumn("shard", F.when(F.col("page_id").isNull(), 0).otherwise(shard))
-              .repartition(len(bounds) + 1, "shard")
-              .sortWithinPartitions("shard", "page_id", "part", F.xxhash64("url", "html")))
+    rows = (pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"),
+                         F.lit(None).cast("long").alias("refers_to"), F.lit(1).alias("part"))
+            .unionByName(revisits(pages).withColumn("part", F.lit(0)), allowMissingColumns=True))
+    ranged = (rows.withColumn("shard", shard).repartitionById(shards, "shard")
+              .sortWithinPartitions("shard", "page_id", "digest", "part", "url"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in _write_partition(batches, folder, file_bytes):
@@ -175,22 +178,15 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 def _write_partition(batches: Iterator[pd.DataFrame], folder: str, file_bytes: int) -> Iterator[tuple]:
     """Write the shards of one partition, joining each reference with the pages that follow it."""
     def joined() -> Iterator[tuple]:
-        reference: tuple = (None, None)
+        known, target = None, None
         for batch in batches:
-            ids = [None if pd.isna(i) else int(i) for i in batch["page_id"]]
-            targets = [None if pd.isna(i) else int(i) for i in batch["refers_to"]]
-            for page_id, url, html, target, part, shard in zip(
-                    ids, batch["url"], batch["html"], targets, batch["part"], batch["shard"]):
+            ids, targets = ([None if pd.isna(i) else int(i) for i in batch[c]] for c in ("page_id", "refers_to"))
+            for page_id, url, html, digest, refers_to, part, shard in zip(
+                    ids, batch["url"], batch["html"], batch["digest"], targets, batch["part"], batch["shard"]):
                 if part == 0:
-                    reference = (page_id, target)
-                    continue
-                # Among rows that share an id only those with the long payload may refer.
-                refers = target_of(reference, page_id, html)
-                yield shard, (page_id, url, html, refers)
-
-    def target_of(reference: tuple, page_id, html) -> int | None:
-        same = page_id is not None and reference[0] == page_id
-        return reference[1] if same and html is not None and len(html.encode()) >= REVISIT_BYTES else None
+                    known, target = (page_id, digest), refers_to
+                else:
+                    yield shard, (page_id, url, html, target if known == (page_id, digest) else None)
 
     rows = joined()
     ahead = next(rows, None)
@@ -227,7 +223,9 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                             rows = []
                 yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    files = manifest.select("file").repartition(F.col("file"))
+    # A task per file; the manifest is small, one row for many megabytes.
+    number = F.row_number().over(Window.orderBy("file"))
+    files = manifest.select("file", number.alias("number")).repartitionById(max(manifest.count(), 1), "number")
     return files.mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, "
                                    "record_type string, refers_to long")
 

@@ -65,7 +65,14 @@ def test_near_duplicate_groups(spark):
     assert got == [(0, 7), (1, 1), (2, 1), (3, 3), (5, 3), (5, 3), (7, 7), (9, 9)]
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 7, 9]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [1, 3, 7, 9]
+
+
+def test_a_text_is_not_dropped_for_a_row_that_shares_its_id(spark):
+    base, unique = " ".join(_words(1, 400)), " ".join(_words(2, 400))
+    rows = [(1, base), (2, base), (2, unique), (None, unique + " end"), (None, " ".join(_words(3, 400)))]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, base), (2, unique), (0, rows[4][1])])
 
 
 def test_contaminations(spark):
@@ -115,6 +122,19 @@ def test_archives_round_trip(spark, tmp_path):
         assert got[page_id] == (len(data), hashlib.sha1(data).hexdigest(), *kind)
 
 
+def test_archives_keep_every_payload_when_ids_repeat_or_lack(spark, tmp_path):
+    a, b, c = ("".join(_words(seed, 300)) for seed in (1, 2, 3))
+    pages = [(5, a), (9, a), (5, c), (None, a), (None, b), (None, b), (7, None)]
+    table = spark.createDataFrame([(i, None, h) for i, h in pages], "page_id long, url string, html string")
+    manifest = warc.write_archives(table, f"{tmp_path}/archives")
+    found = warc.read_archives(manifest, f"{tmp_path}/archives")
+    assert found.rdd.getNumPartitions() == manifest.count()
+    digests = {hashlib.sha1(h.encode()).hexdigest(): h for h in (a, b, c, "")}
+    got = sorted((r.page_id or 0, digests[r.payload_digest], r.record_type, r.refers_to or 0) for r in found.collect())
+    assert got == sorted([(5, a, "revisit", 9), (9, a, "response", 0), (5, c, "response", 0), (0, a, "revisit", 9),
+                          (0, b, "response", 0), (0, b, "response", 0), (7, "", "response", 0)])
+
+
 # Invented sentences; the insults only mark them as toxic.
 def _sentences():
     rng = random.Random(3)
