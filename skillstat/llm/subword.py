@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -47,23 +48,25 @@ def pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
     return [text[start:end] for start, end in zip(cuts, cuts[1:] + [len(text)])]
 
 
-def encode_text(ranks: bytes, text: str) -> list[int]:
-    """Token ids of a text of any length by the contents of a rank file.
+def encoded_pieces(ranks: bytes, text: str) -> Iterator[list[int]]:
+    """Token ids of a text of any length by the contents of a rank file, a piece of the text at a time.
 
     A long run of white space is one match of the split pattern, but for its
     last character where a word follows; it is encoded as such.
     """
-    ids: list[int] = []
     at = 0
     for run in _LONG_SPACE.finditer(text) if len(text) > 4096 else ():
         end = run.end() if run.end() == len(text) else run.end() - 1
         for piece in pieces(text[at:run.start()]):
-            ids += _encoding(ranks).encode_ordinary(piece)
-        ids += _encoding(ranks, WHOLE_PATTERN).encode_ordinary(text[run.start():end])
+            yield _encoding(ranks).encode_ordinary(piece)
+        yield _encoding(ranks, WHOLE_PATTERN).encode_ordinary(text[run.start():end])
         at = end
     for piece in pieces(text[at:]):
-        ids += _encoding(ranks).encode_ordinary(piece)
-    return ids
+        yield _encoding(ranks).encode_ordinary(piece)
+
+
+def encode_text(ranks: bytes, text: str) -> list[int]:
+    return [token for piece in encoded_pieces(ranks, text) for token in piece]
 
 
 def default_rank_file() -> str:
