@@ -192,7 +192,7 @@ def judged(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """
     run = run_dir(docs.sparkSession, "quality")
     wanted = docs.select("doc_id", "text", (docs["lang"] if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang"))
-    size = F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("string")
+    size = F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("string")
     rows = saved(measured(wanted, model_file).select(
         "doc.doc_id", F.concat_ws("/", F.coalesce("doc.lang", "script", F.lit("none")), size).alias("group"),
         *[name.split()[0] for name in MEASURE_TYPE.split(", ")]), f"{run}/measures")

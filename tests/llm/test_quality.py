@@ -42,7 +42,7 @@ def test_garbled_texts_stand_out_even_among_copies(spark):
     rng = random.Random(2)
     texts = [sentences(rng, 12) for _ in range(120)]
     texts += [sentences(rng, 12)] * 300
-    garbled = [" ".join(w + rng.choice(["&&&", "###", "%%%"]) for w in sentences(rng, 6).split()) for _ in range(10)]
+    garbled = [" ".join(w + rng.choice(["&&&", "###", "%%%"]) for w in sentences(rng, 12).split()) for _ in range(10)]
     docs = spark.createDataFrame(list(enumerate(texts + garbled)), "doc_id long, text string")
     kept = {r.doc_id for r in judged(docs).where("kept").select("doc_id").collect()}
     assert not kept & set(range(len(texts), len(texts) + 10))
