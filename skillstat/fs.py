@@ -77,6 +77,17 @@ def commit_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Location, length and modification time of every data file below ``path`` (or of the file itself)."""
+    fs, p = _fs_and_path(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getPath().getName()[0] not in "_.":
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of every file below ``paths`` (name, length, modification time).
 

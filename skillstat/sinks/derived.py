@@ -3,12 +3,16 @@
 A derived table lives below the shared work folder under its name and a
 fingerprint of the input files it was computed from.  While the inputs are
 unchanged every job reads the written table; when an input file changes the
-fingerprint changes and the table is rebuilt.  This is how pages are parsed
-once and archives unpacked once, however many reports read them.
+fingerprint changes and the table is rebuilt.  This is how archives are
+unpacked once, however many reports read them.
+
+Where each input file can be worked on alone, ``derived_by_file`` keeps what
+was made of it: a new file costs only its own work.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -19,7 +23,7 @@ from ..session import work_dir
 
 
 # Raised with every change to what a parser returns, so that tables written by older code are not reused.
-PARSER_VERSION = 3
+PARSER_VERSION = 4
 
 
 def derived_path(spark: SparkSession, name: str, inputs: Sequence[str]) -> str:
@@ -53,3 +57,37 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     # existing result is checked first and kept.
     if fs.exists(spark, path) or not fs.rename(spark, tmp, path):
         fs.delete(spark, tmp)
+
+
+def derived_by_file(spark: SparkSession, name: str, path: str, build: Callable[[DataFrame], DataFrame],
+                    source: DataFrame | None = None) -> DataFrame:
+    """Read the Parquet table at ``path`` through ``build``, which is applied to each input file once.
+
+    ``build`` must treat every row by itself.  Each call handles the files
+    that no earlier call has seen, in one batch.  A batch counts while all its
+    files are unchanged; otherwise those that are left are handled anew.  Pass
+    as ``source`` what this function returned for ``path`` to work on that.
+    """
+    home = f"{work_dir(spark)}/derived/{name}-{PARSER_VERSION}/{hashlib.sha1(path.encode()).hexdigest()[:20]}"
+    fresh = ({f"{location}|{length}|{changed}": location for location, length, changed in fs.data_files(spark, path)}
+             if source is None else {location: location for location in source.inputFiles()})
+    batches = []
+    for batch in fs.list_names(spark, home):
+        if ".tmp-" not in batch and fs.exists(spark, f"{home}/{batch}/files.txt"):
+            seen = fs.read_text(spark, f"{home}/{batch}/files.txt").splitlines()
+            if all(file in fresh for file in seen):
+                batches.append(f"{home}/{batch}/rows")
+                for file in seen:
+                    del fresh[file]
+    if fresh or not batches:
+        listed = "\n".join(sorted(fresh))
+        target = f"{home}/{hashlib.sha1(listed.encode()).hexdigest()[:20]}"
+
+        def write(folder: str) -> None:
+            rows = spark.read.parquet(*sorted(fresh.values())) if fresh else source or spark.read.parquet(path)
+            build(rows).write.parquet(f"{folder}/rows")
+            fs.write_text(spark, f"{folder}/files.txt", listed)
+
+        publish(spark, target, write)
+        batches.append(f"{target}/rows")
+    return spark.read.parquet(*batches)

@@ -76,8 +76,10 @@ def read_table(spark: SparkSession, folder: str, name: str, check: bool = True,
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if check:
         check_schema(df, name)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spread_out(df) if spread else df
+
+
+def spread_out(df: DataFrame) -> DataFrame:
+    """Deal rows that would be read by fewer tasks than there are cores to all cores, for costly work on each row."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

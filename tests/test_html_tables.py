@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from skillstat.functions.html import visible_text
 from skillstat.plans import harvest, quota
+from skillstat.sinks.derived import derived_by_file
+from skillstat.sinks.files import read_workbook
 from skillstat.sources.html_tables import expand_spans, page_rows, parse_tables
 
 PAGE_SCHEMA = "page_id long, url string, site string, fetched_at timestamp_ntz, http_status int, html string"
@@ -172,3 +174,62 @@ def test_visible_text_follows_html5(spark):
     rows = spark.createDataFrame([(p,) for p in pages], "html string")
     got = {r.html: r.text for r in rows.select("html", visible_text("html").alias("text")).collect()}
     assert got == pages
+
+
+HIDDEN_TABLE = '<table style="display: none"><tr><th>A</th></tr><tr><td>hidden</td></tr></table>'
+
+
+def grid(doc):
+    rows = page_rows(1, doc, "grid")
+    return [(r[1], r[3], r[4]) for r in rows[1:]]
+
+
+def test_hidden_content_is_absent_from_grids():
+    doc = ('<table><tr><th>A</th><th style="color:red;DISPLAY : none">B</th><th>C</th></tr>'
+           '<tr style="display:none"><td>x</td><td>y</td></tr>'
+           '<tr><td>1<span style="display:none">secret<span>er</span></span>!</td><td style="display:none">2</td><td>3</td></tr></table>')
+    assert grid(HIDDEN_TABLE + doc) == [(0, [["A", "C"]], ["1!", "3"])]
+    wrapped = f'<div style="display:none"><div></div>{doc}</div>{doc}<p style="display:none">gone<table><tr><td>kept</table>'
+    assert [(t, cells) for t, _, cells in grid(wrapped)] == [(0, ["1!", "3"]), (1, ["kept"])]
+    sections = ('<table><thead style="display:none"><tr><th>H</th></tr></thead><tbody><tr><td>1</td></tr></tbody></table>')
+    assert grid(sections) == [(0, [], ["1"])]
+    # Elements without content end at once, and raw rows keep everything.
+    assert grid('<input style="display:none"><table><tr><td>a<br style="display:none">b</td></tr></table>')[0][2] == ["ab"]
+    assert page_rows(1, HIDDEN_TABLE, "simple")[1][4] == ["hidden"]
+    assert not grid('<table style="display:nonesuch"><tr><th>A</th></tr></table>')[0][2]
+
+
+def test_quota_workbooks_skip_hidden_tables(spark, tmp_path):
+    # Made-up planning pages: a hidden table first, a header without rows, and no table.
+    docs = [planning_page([{"block": HIDDEN_TABLE + QUOTA_TABLE}]),
+            planning_page([{"block": "<table><tr><th>Levels</th></tr><tr><th>Visa Stream</th></tr></table>"}]),
+            planning_page([{"block": HIDDEN_TABLE}]), None]
+    payload = quota.hidden_payload(pages_df(spark, docs, site="planning"))
+    got = {r.page_id: (r.file_name, r.header, r.n_rows)
+           for r in quota.quota_workbooks(payload, quota.first_grids(payload), str(tmp_path)).collect()}
+    none = (None, None, None)
+    assert got == {0: ("national_migration_quotas_0.xlsx", ["Visa Stream", "Category", "2025-26"], 4),
+                   1: ("national_migration_quotas_1.xlsx", ["Visa Stream"], 0), 2: none, 3: none}
+    assert read_workbook(f"{tmp_path}/national_migration_quotas_0.xlsx") == [
+        ["Visa Stream", "Category", "2025-26"], ["Skill", "Employer", 4000], ["Skill", "Regional", 3000],
+        ["Skill", "Talent", None], ["Family", "Partner", 500]]
+
+
+def test_a_new_page_file_is_the_only_one_parsed(spark, tmp_path):
+    parsed = []
+
+    def build(pages):
+        parsed.append(sorted(r.page_id for r in pages.collect()))
+        return pages.select("page_id")
+
+    def read():
+        return sorted(r.page_id for r in derived_by_file(spark, f"pages-{tmp_path.name}", path, build).collect())
+
+    path = str(tmp_path / "pages.parquet")
+    spark.range(3).select(F.col("id").alias("page_id")).coalesce(1).write.parquet(path)
+    assert read() == read() == [0, 1, 2] and parsed == [[0, 1, 2]]
+    spark.range(7, 9).select(F.col("id").alias("page_id")).coalesce(1).write.mode("append").parquet(path)
+    assert read() == [0, 1, 2, 7, 8] and parsed[1:] == [[7, 8]]
+    # A replaced table is parsed again.
+    spark.range(5).select(F.col("id").alias("page_id")).coalesce(1).write.mode("overwrite").parquet(path)
+    assert read() == [0, 1, 2, 3, 4] and len(parsed) == 3
