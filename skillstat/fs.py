@@ -106,25 +106,3 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries):
             digest.update(e.encode("utf-8"))
     return digest.hexdigest()[:20]
-
-
-def concat_files(spark: SparkSession, sources: list[str], target: str) -> None:
-    """Stream ``sources`` one after another into ``target`` (which must not exist).
-
-    The copy runs in the JVM with Hadoop streams, a buffer at a time, so no
-    file is ever held whole in memory or passed through Python.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    fs_out, out_path = _fs_and_path(spark, target)
-    out = fs_out.create(out_path, False)
-    try:
-        for src in sources:
-            fs_in, in_path = _fs_and_path(spark, src)
-            stream = fs_in.open(in_path)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()

@@ -6,7 +6,7 @@ into an ordinary Column predicate so Catalyst can push it to the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +71,8 @@ def select_values(df: DataFrame, selections: Sequence[tuple[str, Sequence]]) ->
     return out
 
 
-def apply_selections(df: DataFrame, occupation: str | None = None, visa: str | None = None,
-                     points: int | None = None, state: str | None = None,
-                     occupation_col: Column | None = None) -> DataFrame:
+def selections_predicate(occupation: str | None = None, visa: str | None = None, points: int | None = None,
+                         state: str | None = None, occupation_col: Column | None = None) -> Column:
     """The cube's optional filters, joined by AND; blank or NULL means no filter.
 
     Occupation and visa are case-insensitive substring searches, points must
@@ -85,21 +84,28 @@ def apply_selections(df: DataFrame, occupation: str | None = None, visa: str | N
         cond = cond & (F.col("points") == int(points))
     if not _blank(state):
         cond = cond & (F.upper(strip_ws(F.col("nominated_state"))) == state.strip().upper())
-    return df.filter(cond)
+    return cond
+
+
+def apply_selections(df: DataFrame, occupation: str | None = None, visa: str | None = None,
+                     points: int | None = None, state: str | None = None,
+                     occupation_col: Column | None = None) -> DataFrame:
+    """Keep the rows that ``selections_predicate`` selects."""
+    return df.filter(selections_predicate(occupation, visa, points, state, occupation_col))
 
 
 def pick_dimensions(order: Sequence[str], positions: Sequence[int] | None = None,
-                    titles: Sequence[str] | None = None, always: Sequence[str] = ()) -> list[str]:
-    """Choose dimensions by position in ``order`` (out-of-range ones skipped) or
-    by title (kept in source order); ``always`` columns lead the result."""
+                    titles: Sequence[str] | None = None, always: Sequence[str] = (),
+                    toggles: Mapping[str, str] | None = None) -> list[str]:
+    """Choose dimensions by position in ``order`` (out-of-range ones skipped), by
+    title or by toggle (kept in source order); ``always`` columns lead the result.
+
+    ``toggles`` maps titles to ``Y`` for shown; any other value hides a column.
+    """
     chosen: list[str] = list(always)
     if positions is not None:
         for p in positions:
             if 0 <= p < len(order) and order[p] not in chosen:
                 chosen.append(order[p])
-    if titles is not None:
-        wanted = set(titles)
-        for name in order:
-            if name in wanted and name not in chosen:
-                chosen.append(name)
-    return chosen
+    wanted = set(titles or ()) | {name for name, value in (toggles or {}).items() if value == "Y"}
+    return chosen + [name for name in order if name in wanted and name not in chosen]

@@ -192,7 +192,7 @@ def eoi_snapshot_ingest(spark: SparkSession, folder: str, out_dir: str | None =
 # Selection and cube
 # ---------------------------------------------------------------------------
 
-def _occupation_text(df: DataFrame) -> Column:
+def occupation_text(df: DataFrame) -> Column:
     return F.concat(F.col("occupation_code"), F.lit(" "), F.col("occupation_title"))
 
 
@@ -201,9 +201,9 @@ def cube_rows(snap: DataFrame, occupation: str | None = None, visa: str | None =
     """EOI counts by month, visa, occupation, status, points and state under
     the optional filters; month shown as MM/yyyy, occupation as code + title."""
     filtered = apply_selections(snap, occupation, visa, points, state,
-                                occupation_col=_occupation_text(snap))
+                                occupation_col=occupation_text(snap))
     shaped = filtered.select(month_text("as_at_month").alias("as_at_month"), "visa_type",
-                             _occupation_text(filtered).alias("occupation"), "eoi_status",
+                             occupation_text(filtered).alias("occupation"), "eoi_status",
                              "points", "nominated_state")
     return snapshot_cube(shaped, ["as_at_month", "visa_type", "occupation", "eoi_status",
                                   "points", "nominated_state"])
@@ -265,7 +265,7 @@ def eoi_occupation_search(spark: SparkSession, folder: str, text: str = " DEVELO
     needle = (text or "").strip().lower()
     if not needle:
         return snap.select(*cols)
-    return snap.filter(F.lower(_occupation_text(snap)).contains(needle)).select(*cols)
+    return snap.filter(F.lower(occupation_text(snap)).contains(needle)).select(*cols)
 
 
 def eoi_exact_selection(spark: SparkSession, folder: str,
@@ -645,28 +645,17 @@ def eoi_approx_points_quantiles(spark: SparkSession, folder: str,
 # Reports over the raw landed rows
 # ---------------------------------------------------------------------------
 
-def eoi_approx_distinct(spark: SparkSession, folder: str, rsd: float = 0.01,
-                        exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct EOIs per occupation code across all landed rows.
+def eoi_approx_distinct(spark: SparkSession, folder: str, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct EOIs per occupation code across all landed rows, in one scan.
 
-    A HyperLogLog++ sketch per code gives the estimate in one pass.  Codes
-    whose estimate is under ``exact_below`` are recounted exactly: their rows
-    are few by construction, so the exact pass is cheap and small counts come
-    out exact rather than estimated.
+    A theta sketch per code keeps up to ``2 ** log_entries`` hashed ids: as
+    many different EOIs are counted exactly, and beyond that the relative
+    standard error is one over its root (0.8 per cent for 14).
     """
     raw = raw_records(spark, folder).filter(F.col("occupation").isNotNull())
-    coded = raw.select(leading_code("occupation").alias("occupation_code"), "eoi_id")
-    est = coded.groupBy("occupation_code").agg(
+    return raw.groupBy(leading_code("occupation").alias("occupation_code")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("eoi_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("occupation_code")
-    exact = (coded.join(small, coded["occupation_code"].eqNullSafe(small["occupation_code"]),
-                        "left_semi")
-             .select("occupation_code", "eoi_id").distinct()
-             .groupBy("occupation_code").agg(F.count(F.lit(1)).alias("exact")))
-    joined = est.join(exact, est["occupation_code"].eqNullSafe(exact["occupation_code"]), "left")
-    return joined.select(est["occupation_code"], "n_rows",
-                         F.coalesce("exact", "est").alias("approx_eois"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("eoi_id", log_entries)).cast("bigint").alias("approx_eois"))
 
 
 def eoi_heavy_occupations(spark: SparkSession, folder: str, share: float = 0.02) -> DataFrame:

@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import csv
 import io
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import fs
+from ..session import ship_package
+from ..storage import opened_file, written_file
 
 CSV_OPTIONS = {
     "header": "true",
@@ -68,9 +71,9 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None
     """Write ``df`` as exactly one CSV file at ``path``; fail if it exists.
 
     The rows are range-partitioned on ``order_by`` and written in parallel as
-    ordered part files without headers; the header line and the parts are
-    then streamed, in order, into the one target file.  No task ever holds
-    more than its range, whatever the size of the result.
+    ordered part files without headers.  One executor then streams the header
+    line and the parts, in order, into the target file, which appears when it
+    is complete.  No task ever holds more than its range.
     """
     spark = df.sparkSession
     if fs.exists(spark, path):
@@ -81,8 +84,24 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None
         parts_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(parts_n, *order_by).sortWithinPartitions(*order_by)
     df.write.options(**{**CSV_OPTIONS, "header": "false"}).csv(f"{tmp}/parts")
-    fs.write_text(spark, f"{tmp}/header.csv", csv_line(df.columns) + "\n")
     parts = sorted(n for n in fs.list_names(spark, f"{tmp}/parts") if n.startswith("part-"))
-    fs.concat_files(spark, [f"{tmp}/header.csv", *[f"{tmp}/parts/{n}" for n in parts]], path)
+    join_files(spark, (csv_line(df.columns) + "\n").encode(), [f"{tmp}/parts/{n}" for n in parts], path)
     fs.delete(spark, tmp)
     return path
+
+
+def join_files(spark: SparkSession, head: bytes, sources: Sequence[str], target: str) -> None:
+    """Write ``head`` and then the bytes of all ``sources`` to ``target``, on one executor."""
+    ship_package(spark)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                with written_file(target) as out:
+                    out.write(head)
+                    for source in sources:
+                        with opened_file(source) as stream:
+                            shutil.copyfileobj(stream, out, 1 << 20)
+            yield batch
+
+    spark.range(1, numPartitions=1).mapInArrow(join, "id long").collect()
