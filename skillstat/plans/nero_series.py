@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from ..sinks.derived import derived_table
+from ..sinks.derived import derived_by_file
 from ..sources.archives import land_archive_rows, typed_rows
 from ..sources.tables import read_table
 from . import nero
@@ -22,9 +22,8 @@ CELL = ["dataset", "sa4_code", "occupation_code", "month"]
 
 def series_landed(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed series archive unpacked once (``archive_id`` is the release_id)."""
-    content = read_table(spark, folder, "employment_series").select(F.col("release_id").alias("archive_id"), "content")
-    return derived_table(spark, "series_rows", [f"{folder.rstrip('/')}/employment_series.parquet"],
-                         write=lambda path: land_archive_rows(content, path))
+    return derived_by_file(spark, "series_rows", f"{folder.rstrip('/')}/employment_series.parquet",
+                           land=lambda rows, path: land_archive_rows(rows.withColumnRenamed("release_id", "archive_id"), path))
 
 
 def current_releases(listing: DataFrame) -> DataFrame:

@@ -59,14 +59,15 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         fs.delete(spark, tmp)
 
 
-def derived_by_file(spark: SparkSession, name: str, path: str, build: Callable[[DataFrame], DataFrame],
-                    source: DataFrame | None = None) -> DataFrame:
+def derived_by_file(spark: SparkSession, name: str, path: str, build: Callable[[DataFrame], DataFrame] | None = None,
+                    source: DataFrame | None = None, land: Callable[[DataFrame, str], object] | None = None) -> DataFrame:
     """Read the Parquet table at ``path`` through ``build``, which is applied to each input file once.
 
     ``build`` must treat every row by itself.  Each call handles the files
     that no earlier call has seen, in one batch.  A batch counts while all its
     files are unchanged; otherwise those that are left are handled anew.  Pass
-    as ``source`` what this function returned for ``path`` to work on that.
+    as ``source`` what this function returned for ``path`` to work on that, or
+    ``land`` instead of ``build`` to write the rows to a given path itself.
     """
     home = f"{work_dir(spark)}/derived/{name}-{PARSER_VERSION}/{hashlib.sha1(path.encode()).hexdigest()[:20]}"
     fresh = ({f"{location}|{length}|{changed}": location for location, length, changed in fs.data_files(spark, path)}
@@ -85,7 +86,10 @@ def derived_by_file(spark: SparkSession, name: str, path: str, build: Callable[[
 
         def write(folder: str) -> None:
             rows = spark.read.parquet(*sorted(fresh.values())) if fresh else source or spark.read.parquet(path)
-            build(rows).write.parquet(f"{folder}/rows")
+            if land:
+                land(rows, f"{folder}/rows")
+            else:
+                build(rows).write.parquet(f"{folder}/rows")
             fs.write_text(spark, f"{folder}/files.txt", listed)
 
         publish(spark, target, write)

@@ -119,3 +119,45 @@ def test_unreadable_member_reported(spark):
     assert errors == [("notes.txt", 0)]
     assert [r.readable for r in rows if r.row_kind == "archive" and r.member is None] == [False]
     assert [r.line_no for r in rows if r.row_kind == "row"] == [1]
+
+
+def test_members_of_one_archive_are_read_by_several_tasks(spark):
+    # Made-up members, packed in every way that archives use.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for i, method in enumerate([zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA] * 4):
+            text = csv_text([["NSW", str(i), "S", "111111", "j", "2026-01-01", "1"]] * 50)
+            zf.writestr(f"straße/{i}.csv", text, compress_type=method)
+    rows = read_archive_rows(spark.createDataFrame([(1, buf.getvalue())], "archive_id long, content binary"))
+    data = rows.filter("row_kind = 'row'").select("member", "sa4_code", F.spark_partition_id().alias("task"))
+    assert data.select("task").distinct().count() > 3
+    assert {(r.member, r.sa4_code): r["count"] for r in data.groupBy("member", "sa4_code").count().collect()} == {
+        (f"straße/{i}.csv", str(i)): 50 for i in range(16)}
+
+
+def landed_releases(spark, folder):
+    """Made-up releases of one dataset: two months, a regional file and a broken one."""
+    def lines(month, employed):
+        return zip_bytes({f"{month}.csv": csv_text([
+            ["NSW", "1", "Sydney", "111111", "Cook", f"{month}-01", employed], ["NSW", "1", "Sydney", "222222", "Nurse", f"{month}-01", "30"],
+            ["VIC", "2", "Geelong", "111111", "Cook", f"{month}-01", ""]])})
+    rows = [archive(1, dt.date(2025, 12, 1), "main", lines("2025-12", "10")),
+            archive(2, dt.date(2026, 1, 1), "main", lines("2026-01", "14")),
+            archive(3, dt.date(2026, 1, 1), "regional", lines("2026-01", "1,000".replace(",", ""))),
+            archive(4, dt.date(2026, 2, 1), "main", b"not an archive")]
+    spark.createDataFrame(rows, ARCH_SCHEMA).write.parquet(f"{folder}/employment_archives.parquet")
+    return folder
+
+
+def test_release_reports(spark, scratch_dir):
+    folder, as_of = landed_releases(spark, scratch_dir), dt.date(2026, 2, 20)
+    outcome = nero.nero_archive_outcome(spark, folder).first()
+    assert tuple(outcome) == ("ds", 4, 1, False, ["ds/2026-03/2026-02_nero.zip"])
+    growth = {(r.occupation_code, r.month.month): (r.employed, r.prev_employed, r.change)
+              for r in nero.nero_occupation_growth(spark, folder).collect()}
+    assert growth == {("111111", 12): (10, None, None), ("111111", 1): (14, 10, 4),
+                      ("222222", 12): (30, None, None), ("222222", 1): (30, 30, 0)}
+    table, _ = nero.release_rows(spark, folder, as_of)
+    totals = table.groupBy("kind", "state_name").agg(F.sum("employed").alias("n")).collect()
+    assert {(r.kind, r.state_name): r.n for r in totals} == {
+        ("main", "NSW"): 44, ("main", "VIC"): None, ("regional", "NSW"): 1030, ("regional", "VIC"): None}
