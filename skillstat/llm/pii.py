@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..session import run_dir
 from ..sources.tables import read_table
 from .common import saved
-from .spans import count_kind, masked, match_spans, no_spans, spans_text
+from .spans import bound, count_kind, masked, match_spans, no_spans, runs, spans_text
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 # A local part starts where its run of characters starts, or where the last match ended; trying every
@@ -66,19 +66,39 @@ def format_spans(text: Column) -> Column:
 
 def _surrounded(text: Column, spans: Column) -> Column:
     """Seeds and unexplained words with digits: place, value, the words left and right, and whether it is a seed."""
-    def one(span: Column, seed: bool) -> Column:
-        left = F.substring(text, F.greatest(span["start"] - 40, F.lit(0)) + 1, F.least(span["start"], F.lit(40)))
-        right = F.substring(text, span["end"] + 1, F.lit(40))
-        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+    def one(span: Column, seed: bool, piece: Column, begin: Column) -> Column:
+        start, end = span["start"] - begin, span["end"] - begin
+        left = F.substring(piece, F.greatest(start - 40, F.lit(0)) + 1, F.least(start, F.lit(40)))
+        right = F.substring(piece, end + 1, F.lit(40))
+        value = F.substring(piece, start + 1, end - start)
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), F.xxhash64(value).alias("value"),
             F.lower(F.regexp_extract(left, r"(\S+)\s+$", 1)).alias("left"),
             F.lower(F.regexp_extract(right, r"^\s+(\S+)", 1)).alias("right"), F.lit(seed).alias("seed"))
 
+    def described(found: Column, seed: bool) -> Column:
+        def run_described(run: Column) -> Column:
+            first, last = _reach(run)
+            begin = F.greatest(first - 40, F.lit(0))
+            return bound(begin, lambda at: bound(F.substring(text, at + 1, last + 40 - at), lambda piece: F.transform(
+                run, lambda span: one(span, seed, piece, at))))
+        return bound(found, lambda items: F.flatten(F.transform(F.filter(runs(items), lambda r: F.size(r) > 0), run_described)))
+
+    def unexplained(run: Column) -> Column:
+        first, last = _reach(run)
+        near = bound(F.struct(first.alias("first"), last.alias("last")), lambda reach: F.filter(
+            spans, lambda s: (s["start"] < reach["last"]) & (s["end"] > reach["first"])))
+        return bound(near, lambda some: F.filter(run, lambda word: ~F.exists(
+            some, lambda s: (s["start"] < word["end"]) & (s["end"] > word["start"]))))
+
     enough = match_spans(text, _TOKEN, len(KINDS), LEARNED, lambda m: F.length(_digits(m)) >= MIN_DIGITS)
-    unknown = F.filter(enough, lambda word: ~F.exists(
-        spans, lambda s: (s["start"] < word["end"]) & (s["end"] > word["start"])))
-    return F.concat(F.transform(spans, lambda s: one(s, True)), F.transform(unknown, lambda s: one(s, False)))
+    unknown = bound(enough, lambda words: F.flatten(F.transform(runs(words), unexplained)))
+    return F.concat(described(spans, True), described(unknown, False))
+
+
+def _reach(run: Column) -> tuple[Column, Column]:
+    """Where the first span of a run starts and the last one ends."""
+    return F.array_min(F.transform(run, lambda s: s["start"])), F.array_max(F.transform(run, lambda s: s["end"]))
 
 
 def _patterns(row: Column) -> Column:
