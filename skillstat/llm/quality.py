@@ -196,7 +196,8 @@ def judged(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     rows = saved(measured(wanted, model_file).select(
         "doc.doc_id", F.concat_ws("/", F.coalesce("doc.lang", "script", F.lit("none")), size).alias("group"),
         *[name.split()[0] for name in MEASURE_TYPE.split(", ")]), f"{run}/measures")
-    usual = usual_ranges(rows).select(F.col("group"), *[F.col(c).alias(f"usual_{c}") for c in MEASURES])
+    # Written, its size is known: a few rows per language go to every task, and no group's documents meet in one.
+    usual = saved(usual_ranges(rows).select("group", *[F.col(c).alias(f"usual_{c}") for c in MEASURES]), f"{run}/usual")
     outside = [F.when((F.col(c) < F.col(f"usual_{c}.low")) | (F.col(c) > F.col(f"usual_{c}.high")), F.lit(c))
                for c in MEASURES]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
