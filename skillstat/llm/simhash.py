@@ -159,10 +159,11 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2)
         F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("best"))
     # Renamed as one struct, so that columns of the documents cannot clash with it.
     kept = best.select(F.struct("best.doc_id", "best.text_hash").alias("kept_key"))
-    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
-    ranked = docs.join(kept, key == kept["kept_key"], "left_semi").select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
-        F.row_number().over(Window.partitionBy(key).orderBy(F.lit(1))).alias("n"))
+    # The window below reuses the join's shuffle, as both go by this one column.
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash")).cast(kept.schema["kept_key"].dataType)
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key.alias("key"))
+    ranked = keyed.join(kept, keyed["key"] == kept["kept_key"], "left_semi").select(
+        "row", F.row_number().over(Window.partitionBy("key").orderBy(F.lit(1))).alias("n"))
     return ranked.where("n = 1").select("row.*")
 
 
