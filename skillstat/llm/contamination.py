@@ -10,6 +10,7 @@ counts only if the weighted similarity of the word shingles confirms it.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -28,6 +29,8 @@ RADIUS = 23
 BLOCKS = 8
 # Benchmark text held in memory at once; a larger benchmark is searched in several parts.
 PART_BYTES = 16 << 20
+# Windows fingerprinted at once begin within this many words, so memory does not follow the length of a text.
+STRETCH = 1 << 15
 MATCH_TYPE = "array<struct<item_id:bigint,start_word:int,words:int,distance:int,similarity:double>>"
 
 
@@ -46,10 +49,15 @@ class ItemIndex:
     def __init__(self, ids: list[int | None], texts: list[str], radius: int = RADIUS, similarity: float = SIMILARITY):
         self.ids, self.radius, self.similarity = ids, radius, similarity
         self.shingles: list[np.ndarray] = []
-        for text in texts:
+        # Items of fewer words than a shingle are one shingle of their own length: {words: {hash: items}}.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for number, text in enumerate(texts):
             data = np.frombuffer(text.encode(), np.uint8)
             words, _ = word_hashes(data, np.array([0, len(data)]))
             self.shingles.append(shingle_hashes(words, SHINGLE_WORDS))
+            if 0 < len(words) < SHINGLE_WORDS:
+                whole = int(shingle_hashes(words, len(words))[0])
+                self.short.setdefault(len(words), {}).setdefault(whole, []).append(number)
         self.sizes = np.array([len(s) for s in self.shingles], np.int64)
         self.prints = np.array([simhash_windows(s, np.array([0]), len(s))[0] if len(s) else 0
                                 for s in self.shingles], np.uint64)
@@ -112,16 +120,33 @@ class ItemIndex:
             starts = np.flatnonzero(count[size:] - count[:-size] >= self.similarity * size)
             if not len(starts):
                 continue
-            low, high = int(starts[0]), int(starts[-1]) + size
-            prints = simhash_windows(shingles[low:high], starts - low, size)
-            window, item, distance = self.near_items(prints, size)
+            near = []
+            for some in np.split(starts, np.flatnonzero(np.diff(starts // STRETCH)) + 1):
+                low, high = int(some[0]), int(some[-1]) + size
+                window, item, distance = self.near_items(simhash_windows(shingles[low:high], some - low, size), size)
+                near.append((some[window], item, distance))
+            begin, item, distance = map(np.concatenate, zip(*near))
             for one in np.unique(item).tolist():
                 mine = item == one
-                best = self._verified(shingles, starts[window[mine]], distance[mine], one)
+                best = self._verified(shingles, begin[mine], distance[mine], one)
                 if best:
                     found.append(best)
         return found
 
+    def short_matches(self, words: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, dict]]:
+        """(text, first place) of every item that is shorter than a shingle, in texts that begin at ``begins``."""
+        for count, items in self.short.items():
+            runs = shingle_hashes(words, count)
+            places = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            text = np.searchsorted(begins, places, side="right") - 1
+            inside = places + count <= begins[text + 1]
+            places, text = places[inside], text[inside]
+            _, first = np.unique(np.stack([text.astype(np.uint64), runs[places]]), axis=1, return_index=True)
+            for one, place in zip(text[first].tolist(), places[first].tolist()):
+                for item in items[int(runs[place])]:
+                    yield one, {"item_id": self.ids[item], "start_word": place - int(begins[one]), "words": count,
+                                "distance": 0, "similarity": 1.0}
+
     def _verified(self, shingles: np.ndarray, starts: np.ndarray, distance: np.ndarray, item: int) -> dict | None:
         """The window most similar to the item, if it reaches the threshold: weights are shingle counts."""
         size = int(self.sizes[item])
@@ -156,6 +181,8 @@ def search_texts(texts: pa.Array, index: ItemIndex) -> list[list[dict]]:
         for one in np.unique(text).tolist():
             begin, end = begins[one], begins[one + 1] - SHINGLE_WORDS + 1
             found[first + one] = index.matches(shingles[begin:end], hits[text == one] - begin)
+        for one, match in index.short_matches(words, begins):
+            found[first + one].append(match)
     return found
 
 
@@ -164,8 +191,9 @@ def benchmark_matches(text, benchmark: DataFrame):
 
     An array of (item_id, start_word, words, distance, similarity), one entry
     per item at its most similar window; empty if nothing was found or the
-    text is null.  Items of fewer than five words, and null ones, are never
-    found.  Repeated items are each reported.
+    text is null.  An item of fewer than five words is found where exactly its
+    words occur in a row; items without a word, and null ones, are never found.
+    Repeated items are each reported.
     """
     spark = benchmark.sparkSession
     ship_package(spark)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skillstat.llm import contamination, language, nearest, simhash, toxicity, warc
@@ -82,7 +84,7 @@ def test_contaminations(spark):
         (1, " ".join(_words(5, 300) + item + _words(6, 50)), 0), (2, " ".join(w.title() + "," for w in changed), 0),
         (3, " ".join(_words(7, 500)), 0), (4, None, 0), (5, "", 0), (6, " ".join(item[:20]), 0),
         (7, " ".join(_words(8, 3) + other), 0)], "doc_id long, text string, item_id int")
-    benchmark = spark.createDataFrame([(10, " ".join(item)), (11, " ".join(other)), (12, None), (13, "a b c")],
+    benchmark = spark.createDataFrame([(10, " ".join(item)), (11, " ".join(other)), (12, None), (13, "a b c"), (14, "?!")],
                                       "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in contamination.contaminations(docs, benchmark).collect()}
     assert set(got) == {(1, 10), (2, 10), (7, 11)}
@@ -91,6 +93,47 @@ def test_contaminations(spark):
     assert contamination.without_contamination(docs, benchmark.limit(0)).count() == 7
 
 
+def test_short_items_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "so A, b c. a b c"), (2, "a b"), (3, "c a"), (4, "b c"), (5, "blue")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(10, "a b c"), (11, "Blue!"), (12, "blue"), (13, "")], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.start_word, r.words) for r in contamination.contaminations(docs, benchmark).collect())
+    assert got == [(1, 10, 1, 3), (5, 11, 0, 1), (5, 12, 0, 1)]
+
+
+def _plain_search(text: str, item: str) -> float:
+    """Highest similarity of any item-sized window, by counting five-word shingles one window at a time."""
+    def shingles(words):
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    wanted, all_of_text = Counter(shingles(item.split())), shingles(text.split())
+    size, best = sum(wanted.values()), 0.0
+    for start in range(len(all_of_text) - size + 1):
+        both = sum((Counter(all_of_text[start:start + size]) & wanted).values())
+        best = max(best, both / (2 * size - both))
+    return best
+
+
+def test_contaminations_equal_a_plain_search(monkeypatch):
+    monkeypatch.setattr(contamination, "STRETCH", 64)
+    rng = random.Random(11)
+    items = [" ".join(_words(100 + i, rng.choice([8, 15, 30, 60]))) for i in range(12)]
+    docs = []
+    for number in range(60):
+        parts = []
+        for item in rng.sample(items, 2):
+            words = item.split()
+            for _ in range(rng.randrange(3)):
+                words[rng.choice([0, -1, rng.randrange(len(words))])] = "other"
+            parts += _words(number, rng.randrange(200)) + words
+        docs.append(" ".join(parts))
+    index = contamination.ItemIndex(list(range(len(items))), items)
+    found = {(d, m["item_id"]): m["similarity"] for d, matches in
+             enumerate(contamination.search_texts(pa.array(docs), index)) for m in matches}
+    plain = {(d, i): _plain_search(text, item) for d, text in enumerate(docs) for i, item in enumerate(items)}
+    assert found == {pair: best for pair, best in plain.items() if best >= contamination.SIMILARITY}
+    assert len(found) > 20
+
+
 @pytest.mark.parametrize("count", [1, 5, 400])
 def test_top_matches_equal_brute_force(spark, count):
     rng = np.random.default_rng(count)
@@ -147,7 +190,6 @@ def _sentences():
 
 
 def test_toxicity_learns_insults_and_their_disguises():
-    import pyarrow as pa
     texts, labels = zip(*_sentences())
     model = toxicity.train(list(texts[:300]), list(labels[:300]))
     scores = model.text_scores(pa.array(texts[300:])) >= toxicity.THRESHOLD
