@@ -2,9 +2,10 @@
 
 Components are whole numbers, so each is an impact.  Every block of vectors is
 indexed by dimension and by bands of impact.  Queries read the bands from the
-largest impacts down and add up scores; what the unread bands can still add
-is known.  A query is settled once only few vectors can reach its best scores:
-the bound proves that no other can, and those few are scored exactly.
+largest impacts down and add up scores; the length of what is unread of each
+vector bounds what its score can still gain or lose.  A query is settled once
+few vectors can reach its best scores: the bound proves that no other can, and
+those few are scored exactly.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ BLOCK_VECTORS = 8192     # vectors indexed together
 BLOCK_QUERIES = 4096     # queries sent to a block together
 QUERY_GROUP = 64         # queries that read the index at once
 BANDS = 8
-SETTLED = 4              # a query is settled when at most this many times k vectors are left
 
 
 class ImpactIndex:
@@ -29,46 +29,55 @@ class ImpactIndex:
 
     def __init__(self, vectors: np.ndarray, bands: int = BANDS):
         self.vectors = vectors
+        self.postings_read = 0      # postings times queries that searches went through
         size = np.abs(vectors)
         # Band limits follow the spread of impacts, so that bands hold about equally many postings.
         limits = np.unique(np.quantile(size, np.linspace(0, 1, bands + 1)[1:-1]).astype(np.int64))[::-1] if size.size else []
-        self.segments: list[tuple[list, np.ndarray]] = []
+        self.segments: list[tuple[list, np.ndarray, int]] = []
         above = np.iinfo(np.int64).max
-        for limit in [*limits, -1]:
+        for limit in [*limits, 0]:
             inside = (size > limit) & (size <= above)
             postings = [np.flatnonzero(inside[:, d]) for d in range(vectors.shape[1])]
-            # The largest impact per dimension that remains unread after this band.
-            rest = np.where(size <= limit, size, 0).max(axis=0) if len(vectors) else np.zeros(vectors.shape[1], int)
-            self.segments.append((postings, rest))
+            # Length of the part of each vector that remains unread after this band.
+            rest = np.sqrt((np.where(size <= limit, size, 0).astype(float) ** 2).sum(axis=1))
+            self.segments.append((postings, rest, int((size * (size <= limit) > 0).sum())))
             above = limit
 
     def search(self, queries: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (query, vector) pairs that may belong to a query's ``k`` best; ``own`` is each query's row or -1.
 
         Nothing that could be among the best, or tie with them, is left out.
+        A query stops reading once scoring its possible members exactly costs
+        less than the postings that are left.
         """
+        if len(self.vectors) <= k + 1:
+            query, row = np.divmod(np.arange(len(queries) * len(self.vectors)), max(len(self.vectors), 1))
+            return query[own[query] != row], row[own[query] != row]
         scores = np.zeros((len(self.vectors), len(queries)), np.int64)
-        itself = np.flatnonzero(own >= 0)
-        keep = min(k, len(self.vectors) - 1)
-        for postings, rest in self.segments:
+        reading = np.arange(len(queries))
+        lengths = np.sqrt((queries.astype(float) ** 2).sum(axis=1))
+        found = []
+        for postings, rest, left in self.segments:
+            asked = queries[reading]
             for d, rows in enumerate(postings):
                 if len(rows):
-                    scores[rows] += self.vectors[rows, d, None] * queries[None, :, d]
-            slack = np.abs(queries) @ rest
-            if keep < 1:
-                continue
-            ranked = scores.copy()
-            ranked[own[itself], itself] = np.iinfo(np.int64).min // 2
-            worst = np.partition(ranked, len(ranked) - keep, axis=0)[len(ranked) - keep]
-            possible = ranked + 2 * slack >= worst
-            possible[own[itself], itself] = False
-            if possible.sum(axis=0).max() <= SETTLED * k or not rest.any():
-                row, query = np.nonzero(possible)
-                return query, row
-        row = np.repeat(np.arange(len(self.vectors)), len(queries))
-        query = np.tile(np.arange(len(queries)), len(self.vectors))
-        other = own[query] != row
-        return query[other], row[other]
+                    scores[rows] += self.vectors[rows, d, None] * asked[None, :, d]
+                    self.postings_read += len(rows) * len(reading)
+            # The unread part of a vector changes its score by at most the product of both lengths.
+            slack = np.ceil(rest[:, None] * lengths[reading] * (1 + 1e-9)).astype(np.int64)
+            itself = np.flatnonzero(own[reading] >= 0)
+            lowest = scores - slack
+            lowest[own[reading][itself], itself] = np.iinfo(np.int64).min
+            sure = np.partition(lowest, len(lowest) - k, axis=0)[len(lowest) - k]
+            possible = scores + slack >= sure
+            possible[own[reading][itself], itself] = False
+            settled = possible.sum(axis=0) * queries.shape[1] <= left if left else np.ones(len(reading), bool)
+            query, row = np.nonzero(possible[:, settled].T)
+            found.append((reading[settled][query], row))
+            reading, scores = reading[~settled], scores[:, ~settled]
+            if not len(reading):
+                break
+        return np.concatenate([q for q, _ in found]), np.concatenate([r for _, r in found])
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:

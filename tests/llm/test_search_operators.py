@@ -151,6 +151,20 @@ def test_top_matches_equal_brute_force(spark, count):
     assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in got} == expected
 
 
+def test_top_k_search_stops_before_the_last_postings():
+    rng = np.random.default_rng(8)
+    vectors = np.floor(1024 * rng.normal(0, 0.125, (3000, 64))).astype(np.int64)
+    index = nearest.ImpactIndex(vectors)
+    queries, own = vectors[:50], np.arange(50)
+    query, row = index.search(queries, 10, own)
+    assert index.postings_read < 0.85 * np.count_nonzero(vectors) * len(queries)
+    scores = vectors @ queries.T
+    scores[own, own] = np.iinfo(np.int64).min
+    for one in range(len(queries)):
+        needed = np.flatnonzero(scores[:, one] >= np.sort(scores[:, one])[-10])
+        assert set(needed) <= set(row[query == one]) and one not in row[query == one]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "é" * 700
     pages = [(1, "http://a/", long), (2, "http://b/ \r\nX: y", "short"), (3, None, long), (4, "http://c/", None),
