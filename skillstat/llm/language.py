@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -181,18 +181,19 @@ def fit(docs: DataFrame) -> Model | None:
     """Train on a bounded sample of documents (doc_id, text, lang); None if no language is known.
 
     At most SAMPLE_TEXTS texts per language take part, picked by a hash of
-    their id, and of each a few windows of its bytes.
+    their id, and of each a few windows of its bytes.  The documents are read
+    twice, however many languages there are: to count them, and to sample.
     """
     known = docs.where("lang is not null and text is not null and length(text) > 0 and doc_id is not null")
-    names = [r.lang for r in known.groupBy("lang").count().orderBy("lang").collect()]
-    rows = []
-    for name in names:
-        ids = (known.where(F.col("lang") == name).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-               .limit(SAMPLE_TEXTS).distinct())
-        begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 1000, F.lit(1))).cast("int")
-        rows += (known.where(F.col("lang") == name).join(F.broadcast(ids), "doc_id")
-                 .select("doc_id", F.substring("text", begin + 1, F.lit(1000)).alias("text"), "lang")
-                 .orderBy("doc_id", "text").collect())
+    # A hash below a language's share lets about as many texts through as wanted, before anything is shuffled.
+    shares = known.groupBy("lang").agg((F.lit(1.1 * SAMPLE_TEXTS) / F.count("*")).alias("share"))
+    begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 1000, F.lit(1))).cast("int")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    first = Window.partitionBy("lang").orderBy("place", "doc_id", "text")
+    rows = (known.select("doc_id", F.substring("text", begin + 1, F.lit(1000)).alias("text"), "lang", place.alias("place"))
+            .join(F.broadcast(shares), "lang").where("place < share")
+            .withColumn("number", F.row_number().over(first)).where(F.col("number") <= SAMPLE_TEXTS)
+            .orderBy("lang", "doc_id", "text").select("text", "lang").collect())
     return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 

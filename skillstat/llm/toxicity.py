@@ -30,7 +30,7 @@ DECAY = 0.6            # weight of a subsequence per letter left out
 # Distances from the first to the second and from the second to the third letter.
 STEPS = ((1, 1), (1, 2), (2, 1), (2, 2), (1, 3), (3, 1))
 SAMPLE_TEXTS = 3000    # labelled texts that training uses at most, half of them toxic if there are so many
-SAMPLE_BYTES = 20_000  # longer texts are not used for training
+SAMPLE_CHARS = 20_000  # training reads a piece of this length from a longer text
 LANDMARKS = 300
 ROUNDS = 4
 HARD_WORDS = 1500      # counterexamples added per round
@@ -297,11 +297,14 @@ def _excess(toxic: np.ndarray, clean: np.ndarray, toxic_texts: int, clean_texts:
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on a bounded sample of documents (doc_id, text) with labels (doc_id, toxic).
 
-    At most SAMPLE_TEXTS texts of at most SAMPLE_BYTES bytes take part, picked
-    by a hash of their id.
+    At most SAMPLE_TEXTS texts take part, picked by a hash of their id.  Of a
+    text longer than SAMPLE_CHARS one piece of that length does, from a place
+    that also follows from the id.
     """
     ids = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.where("text is not null").where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
+    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    piece = F.substring("text", F.pmod(F.xxhash64("doc_id"), spare).cast("int") + 1, F.lit(SAMPLE_CHARS))
+    texts = docs.where("text is not null").select("doc_id", piece.alias("text"))
     known = texts.select("doc_id").join(ids, "doc_id")
     parts = []
     for toxic in (1, 0):
