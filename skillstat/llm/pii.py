@@ -64,16 +64,30 @@ def format_spans(text: Column) -> Column:
                       for rank, (pattern, keep, possible) in enumerate(formats)])
 
 
+def _widened(windows: list[Column], cut: str, more: list[Column]) -> Column:
+    """The narrowest of ``windows`` that does not cut the word beside a value: most words need only the first."""
+    chosen = windows[-1]
+    for window, goes_on in reversed(list(zip(windows, more))):
+        chosen = F.when(goes_on & window.rlike(cut), chosen).otherwise(window)
+    return chosen
+
+
 def _surrounded(text: Column, spans: Column) -> Column:
     """Seeds and unexplained words with digits: place, value, the words left and right, and whether it is a seed."""
     def one(span: Column, seed: bool, piece: Column, begin: Column) -> Column:
         start, end = span["start"] - begin, span["end"] - begin
-        left = F.substring(piece, F.greatest(start - 40, F.lit(0)) + 1, F.least(start, F.lit(40)))
-        right = F.substring(piece, end + 1, F.lit(40))
+        left = _widened(
+            [F.substring(piece, F.greatest(start - 40, F.lit(0)) + 1, F.least(start, F.lit(40))),
+             F.substring(text, F.greatest(span["start"] - 4000, F.lit(0)) + 1, F.least(span["start"], F.lit(4000))),
+             F.substring(text, F.lit(1), span["start"])],
+            r"^\S*+\s++\z", [span["start"] > 40, span["start"] > 4000])
+        after = [F.substring(piece, end + 1, F.lit(40)), F.substring(text, span["end"] + 1, F.lit(4000)),
+                 F.substring(text, span["end"] + 1, F.length(text))]
+        right = _widened(after, r"^\s++\S*+\z", [F.length(after[0]) == 40, F.length(after[1]) == 4000])
         value = F.substring(piece, start + 1, end - start)
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), F.xxhash64(value).alias("value"),
-            F.lower(F.regexp_extract(left, r"(\S+)\s+$", 1)).alias("left"),
+            F.lower(F.regexp_extract(left, r"(?<!\S)(\S++)\s++\z", 1)).alias("left"),
             F.lower(F.regexp_extract(right, r"^\s+(\S+)", 1)).alias("right"), F.lit(seed).alias("seed"))
 
     def described(found: Column, seed: bool) -> Column:
