@@ -24,3 +24,8 @@ def test_snapshot_is_shuffled_and_sorted_once(spark, sf01):
     plan = plan_of(snapshot)
     assert plan.count(" Exchange ") == 1
     assert plan.count("Sort [") == 1
+
+
+def test_snapshot_write_needs_no_further_sort(spark, sf01):
+    snapshot = eoi.snapshot_from(eoi.raw_records(spark, sf01), eoi.occupation_catalogue(spark, sf01))
+    assert plan_of(snapshot.sortWithinPartitions("as_at_month")).count("Sort [") == 1
