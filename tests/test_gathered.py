@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from skillstat.plans import eoi
+from skillstat.plans import eoi, eoi_incremental
 from skillstat.sources import tables
 
 from .test_plans import plan_of
@@ -29,3 +29,8 @@ def test_snapshot_is_shuffled_and_sorted_once(spark, sf01):
 def test_snapshot_write_needs_no_further_sort(spark, sf01):
     snapshot = eoi.snapshot_from(eoi.raw_records(spark, sf01), eoi.occupation_catalogue(spark, sf01))
     assert plan_of(snapshot.sortWithinPartitions("as_at_month")).count("Sort [") == 1
+
+
+def test_merge_sorts_once(spark, sf01):
+    stored = eoi.clean_snapshot(spark, sf01)
+    assert plan_of(eoi_incremental.merge_latest(stored.unionByName(stored))).count("Sort [") == 1
