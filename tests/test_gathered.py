@@ -34,3 +34,10 @@ def test_snapshot_write_needs_no_further_sort(spark, sf01):
 def test_merge_sorts_once(spark, sf01):
     stored = eoi.clean_snapshot(spark, sf01)
     assert plan_of(eoi_incremental.merge_latest(stored.unionByName(stored))).count("Sort [") == 1
+
+
+def test_repeats_are_counted_in_small_partitions(spark, sf01):
+    # Before the shuffle a task would hold the pairs of its whole part of the input.
+    scans = plan_of(eoi.eoi_data_quality(spark, sf01)).split("REPARTITION_BY_NUM")
+    assert len(scans) == 2
+    assert "Aggregate" not in scans[1].split("FileScan")[0]
