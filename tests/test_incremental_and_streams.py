@@ -80,3 +80,16 @@ def test_versioned_table_skips_committed_batches(spark, scratch_dir):
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", 5), ("b", 2)]
     assert t.applied() == {0, 1}
     assert t.latest()["version"] == 2
+
+
+def test_dedup_state_is_kept_on_disk(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    land(spark, made_up_rows([1, 2, 2], 5, "a.csv"), landing, "b1")
+    schema = spark.createDataFrame([], RAW_SCHEMA).schema
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    stream = eoi_landing.landing_stream(spark, f"{landing}/*", schema)
+    query = eoi_landing.dedup_landing(stream, f"{scratch_dir}/sink", f"{scratch_dir}/ck")
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
